@@ -44,7 +44,7 @@ def ledger_wide_from(lines: DataFrame, width: int | None = None) -> DataFrame:
     grouped = lines.groupBy(*VOUCHER).agg(
         collect_in_order("position", F.struct(*[F.col(f) for f in WIDE_FIELDS])).alias("rows")
     )
-    cols = [F.col("rows").getItem(i)[f].alias(f"{f}_{i}") for f in WIDE_FIELDS for i in range(width)]
+    cols = [F.get(F.col("rows"), i)[f].alias(f"{f}_{i}") for f in WIDE_FIELDS for i in range(width)]
     return grouped.select(*VOUCHER, *cols)
 
 

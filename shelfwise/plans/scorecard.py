@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_PERIOD, DEFAULT_RULES, Period, ScorecardRules
-from shelfwise.functions.codes import SALE, in_band
+from shelfwise.functions.codes import RETURN, SALE, in_band
 from shelfwise.operators.relational import flag_members
 from shelfwise.plans.sales import BILL_KEY, load_clean_headers, load_clean_lines, load_product_attributes
+from shelfwise.session import run_folder
+from shelfwise.sources.sinks import store_report
 from shelfwise.sources.tables import read_table
 
 USER_KEY = ["billdate", "alternatestorecode", "storecode", "username"]
@@ -441,3 +443,18 @@ def sales_scorecard(spark: SparkSession, root: str, period: Period = DEFAULT_PER
         load_product_attributes(spark, root),
         read_table(spark, root, "allminmax"),
     )
+
+
+def returns_totals(clean: DataFrame) -> DataFrame:
+    """Returned bills and amount per (billdate, alternatestorecode, salesmanname), all dates, sign kept."""
+    returns = clean.where(F.col("billseries") == RETURN).withColumn("salesmanname", F.coalesce(F.col("username"), F.lit("0")))
+    return returns.groupBy("billdate", "alternatestorecode", "salesmanname").agg(
+        F.count_distinct("billnumber").alias("billnumber"),
+        F.sum("amount").cast(MONEY).alias("amount"),
+    )
+
+
+def returns_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Returns report over all dates, written under the run's folder and returned from there."""
+    out = out or run_folder(spark, "returns_summary")
+    return store_report(spark, returns_totals(load_clean_lines(spark, root)), out, "returns")

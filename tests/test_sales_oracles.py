@@ -24,6 +24,7 @@ JOBS = {
     "multivitamin_sales": scorecard.multivitamin_sales,
     "bill_value_bands": scorecard.bill_value_bands,
     "bill_product_totals": scorecard.bill_product_totals,
+    "returns_summary": scorecard.returns_summary,
 }
 
 
