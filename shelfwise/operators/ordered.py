@@ -60,14 +60,18 @@ def running_position(
     order_col: str,
     out_col: str,
     block: int = DEFAULT_BLOCK,
+    block_col: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: 0-based rank of each row by ``order_col`` within its partition.
 
     Same result as ``row_number() - 1``; counted per block and offset by the sizes of the
-    partition's earlier blocks.
+    partition's earlier blocks. Blocks are ``order_col // block``, or the values of
+    ``block_col`` when given (for example the byte offset of a file split), in which case
+    rows are ordered by ``(block_col, order_col)``.
     """
     parts = list(partition_cols)
-    with_block = df.withColumn("_blk", _block(order_col, block))
+    blk = F.col(block_col) if block_col else _block(order_col, block)
+    with_block = df.withColumn("_blk", blk)
     local = Window.partitionBy(*parts, "_blk").orderBy(order_col)
     numbered = with_block.withColumn("_local", F.row_number().over(local) - 1)
 
