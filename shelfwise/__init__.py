@@ -11,3 +11,11 @@ The package is a set of DataFrame -> DataFrame transformations grouped by concer
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package runs inside Python workers (archive and workbook decoding,
+# document delivery) are shipped by value, so executors need no install of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
