@@ -114,10 +114,15 @@ def with_new_customer_flag(lines: DataFrame, headers: DataFrame, rules: Scorecar
     return lines.join(flags, on=BILL_KEY, how="left").withColumn("is_new", F.coalesce(F.col("is_new"), F.lit(False)))
 
 
-def with_chronic_cohort(lines: DataFrame, rules: ScorecardRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``in_cohort``: the customer has a NEW line of a chronic product anywhere in the period."""
-    cohort = lines.where(F.col("is_new") & (F.col("therapy") == rules.chronic_label)).select("customercode")
-    return flag_members(lines, cohort, ["customercode"], "in_cohort")
+def with_chronic_cohort(lines: DataFrame, rules: ScorecardRules = DEFAULT_RULES, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``in_cohort``: the customer has a NEW line of a chronic product anywhere in the period.
+
+    ``scope`` names columns that separate periods computed together (for example a
+    report month), so each period keeps its own cohort.
+    """
+    keys = [*scope, "customercode"]
+    cohort = lines.where(F.col("is_new") & (F.col("therapy") == rules.chronic_label)).select(*keys)
+    return flag_members(lines, cohort, keys, "in_cohort")
 
 
 def with_minmax_flag(lines: DataFrame, minmax: DataFrame) -> DataFrame:
@@ -297,7 +302,13 @@ def _sum_type(name: str) -> str:
     return MONEY
 
 
-def user_sales_table(lines: DataFrame, headers: DataFrame, attributes: DataFrame, rules: ScorecardRules = DEFAULT_RULES) -> DataFrame:
+def user_sales_table(
+    lines: DataFrame,
+    headers: DataFrame,
+    attributes: DataFrame,
+    rules: ScorecardRules = DEFAULT_RULES,
+    cohort_scope: tuple[str, ...] = (),
+) -> DataFrame:
     """23 sums and 6 distinct counts per (billdate, alternatestorecode, storecode, username).
 
     The six distinct counts would make Spark expand every line six-fold. Lines are first
@@ -305,7 +316,7 @@ def user_sales_table(lines: DataFrame, headers: DataFrame, attributes: DataFrame
     qualifies" flags; the distinct counts then run over those much fewer rows.
     """
     enriched = with_category_measures(with_offer_measures(with_product_attributes(lines, attributes), rules), rules)
-    flagged = with_chronic_cohort(with_new_customer_flag(enriched, headers, rules), rules)
+    flagged = with_chronic_cohort(with_new_customer_flag(enriched, headers, rules), rules, cohort_scope)
     carry = F.col("is_carry_bag")
     measures = {
         **{name: F.col(name) for name in ["amount", "quantity", "offersale", "offerqty"]},
@@ -347,13 +358,14 @@ def scorecard_table(
     attributes: DataFrame,
     minmax: DataFrame,
     rules: ScorecardRules = DEFAULT_RULES,
+    cohort_scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """User sales joined to the pooled stocking-list, multivitamin and bill-band measures (40 columns).
 
     The pooled measures lack ``storecode`` and so repeat on every store code that shares
     an alternate code, as the chain's scorecard has always reported them.
     """
-    users = user_sales_table(lines, headers, attributes, rules)
+    users = user_sales_table(lines, headers, attributes, rules, cohort_scope)
     flagged = with_minmax_flag(with_offer_measures(with_product_attributes(lines, attributes), rules), minmax)
     on, mv = F.col("on_minmax"), F.col("is_multivitamin")
     pooled = flagged.groupBy(*POOLED_KEY).agg(
