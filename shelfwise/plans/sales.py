@@ -67,13 +67,14 @@ def _with_reason(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """Typed, validated bill lines (sales and returns), one per distinct dump row.
+def with_reject_reason(raw: DataFrame) -> DataFrame:
+    """Raw lines with ``reason``: the first cleaning rule each breaks, null when it passes."""
+    return _with_reason(raw)
 
-    The dedupe runs after the row-local checks, so only passing rows are shuffled.
-    """
-    passing = _with_reason(raw).where(F.col("reason").isNull())
-    typed = passing.select(
+
+def typed_lines(passing: DataFrame) -> DataFrame:
+    """Clean-line columns of passing raw rows (row-local; no dedupe)."""
+    return passing.select(
         "source_file",
         "row_pos",
         store_number(F.col("alternatestorecode")).alias("alternatestorecode"),
@@ -95,7 +96,14 @@ def clean_lines(raw: DataFrame) -> DataFrame:
         "costofsale",
         "basevalue",
     )
-    return typed.dropDuplicates(ROW_KEY)
+
+
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """Typed, validated bill lines (sales and returns), one per distinct dump row.
+
+    The dedupe runs after the row-local checks, so only passing rows are shuffled.
+    """
+    return typed_lines(_with_reason(raw).where(F.col("reason").isNull())).dropDuplicates(ROW_KEY)
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
