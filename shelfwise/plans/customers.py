@@ -21,6 +21,8 @@ from shelfwise.session import run_folder
 from shelfwise.sources.sinks import store_report
 
 VISIT_KEY = ["billdate", "alternatestorecode", "username", "customercode"]
+VISIT_COLUMNS = ["billseries", *VISIT_KEY, "productcode", "billnumber", "amount"]
+CUSTOMER_COLUMNS = ["billseries", "billdate", "alternatestorecode", "storecode", "billnumber", "customercode", "amount"]
 
 
 def month_index(col: Column | str) -> Column:
@@ -179,7 +181,7 @@ def merge_customer_month(spark: SparkSession, clean: DataFrame, month: dt.date,
 
 
 def load_visits(spark: SparkSession, root: str) -> DataFrame:
-    return visits_from(load_clean_lines(spark, root), load_product_attributes(spark, root))
+    return visits_from(load_clean_lines(spark, root, VISIT_COLUMNS), load_product_attributes(spark, root))
 
 
 def customer_day_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -200,12 +202,12 @@ def repeat_customer_sales(spark: SparkSession, root: str, out: str | None = None
 
 def customer_rfm(spark: SparkSession, root: str, as_of: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Recency, frequency and monetary value per identified customer as of a date."""
-    return rfm_from(load_clean_lines(spark, root), as_of)
+    return rfm_from(load_clean_lines(spark, root, CUSTOMER_COLUMNS), as_of)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers retained per first-purchase month cohort and months since."""
-    return cohort_retention_from(load_clean_lines(spark, root))
+    return cohort_retention_from(load_clean_lines(spark, root, CUSTOMER_COLUMNS))
 
 
 def customer_dimension_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

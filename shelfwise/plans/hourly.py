@@ -19,6 +19,7 @@ from shelfwise.sources.sinks import store_report
 
 # Upper bound on stores spanned by the dense grid; a larger store list fails the query.
 MAX_GRID_STORES = 100_000
+LINE_COLUMNS = ["billseries", "alternatestorecode", "storecode", "billdate", "billtime", "billnumber", "amount"]
 
 
 def with_hour(lines: DataFrame) -> DataFrame:
@@ -72,9 +73,9 @@ def weekday_hour_from(lines: DataFrame) -> DataFrame:
 def hourly_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly report with every empty bucket as zero, written under the run's folder."""
     out = out or run_folder(spark, "hourly_sales")
-    return store_report(spark, hourly_sales_from(load_clean_lines(spark, root)), out, "hourly")
+    return store_report(spark, hourly_sales_from(load_clean_lines(spark, root, LINE_COLUMNS)), out, "hourly")
 
 
 def weekday_hour_sales(spark: SparkSession, root: str) -> DataFrame:
     """Bills and amount per store, weekday (1 Monday to 7 Sunday) and hour of day."""
-    return weekday_hour_from(load_clean_lines(spark, root))
+    return weekday_hour_from(load_clean_lines(spark, root, LINE_COLUMNS))

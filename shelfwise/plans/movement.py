@@ -56,4 +56,4 @@ def movement_from(clean: DataFrame, last_month: dt.date, universe: DataFrame | N
 
 def product_movement(spark: SparkSession, root: str, last_month: dt.date = dt.date(2023, 12, 1)) -> DataFrame:
     """Four monthly quantities, months with sales, average quantity and moving status."""
-    return movement_from(load_clean_lines(spark, root), last_month)
+    return movement_from(load_clean_lines(spark, root, ["billseries", "quantity", "billdate", "alternatestorecode", "productcode"]), last_month)

@@ -11,6 +11,7 @@ account for every distinct raw row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,12 +99,18 @@ def typed_lines(passing: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Typed, validated bill lines (sales and returns), one per distinct dump row.
 
-    The dedupe runs after the row-local checks, so only passing rows are shuffled.
+    Copies of a dump row (same file and position) are identical, so the dedupe is a
+    ``distinct`` over the row key and the wanted ``columns`` (all by default): a hash
+    aggregation that lets Catalyst push a report's own filters (period, series, amount)
+    below the shuffle, while the scan reads only the columns the report uses.
     """
-    return typed_lines(_with_reason(raw).where(F.col("reason").isNull())).dropDuplicates(ROW_KEY)
+    typed = typed_lines(_with_reason(raw).where(F.col("reason").isNull()))
+    if columns is not None:
+        typed = typed.select(*dict.fromkeys([*ROW_KEY, *columns]))
+    return typed.distinct()
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         _with_reason(raw.select(*ROW_KEY, "alternatestorecode", "storecode", "billseries", "billdate"))
         .where(F.col("reason").isNotNull())
         .select(*ROW_KEY, "reason")
-        .dropDuplicates(ROW_KEY)
+        .distinct()
     )
 
 
@@ -205,8 +212,9 @@ def load_product_attributes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def load_clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    return clean_lines(read_table(spark, root, "sales_detail"))
+def load_clean_lines(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean lines of the ``sales_detail`` table in ``root``, optionally only some columns."""
+    return clean_lines(read_table(spark, root, "sales_detail"), columns)
 
 
 def load_clean_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +270,7 @@ def store_code_map(spark: SparkSession, root: str) -> DataFrame:
 
 def late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines that arrived in a later monthly dump than their bill month."""
-    clean = load_clean_lines(spark, root)
+    clean = load_clean_lines(spark, root, ["billdate", *BILL_KEY, "amount"])
     late = clean.select(
         "source_file",
         month_start("billdate").alias("bill_month"),

@@ -24,6 +24,11 @@ from shelfwise.sources.sinks import store_report
 from shelfwise.sources.tables import read_table
 
 USER_KEY = ["billdate", "alternatestorecode", "storecode", "username"]
+# Clean-line columns the scorecard reads.
+LINE_COLUMNS = [
+    "billseries", "billdate", "alternatestorecode", "storecode", "username", "billnumber", "customercode",
+    "productcode", "productname", "department", "promotionname", "quantity", "amount", "costofsale", "basevalue",
+]
 POOLED_KEY = ["billdate", "alternatestorecode", "username"]
 
 QTY = "decimal(18,4)"
@@ -394,7 +399,7 @@ def scorecard_table(
 
 
 def _lines(spark: SparkSession, root: str, period: Period) -> DataFrame:
-    return scorecard_lines(load_clean_lines(spark, root), period)
+    return scorecard_lines(load_clean_lines(spark, root, LINE_COLUMNS), period)
 
 
 def offer_otc_extract(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -469,4 +474,5 @@ def returns_totals(clean: DataFrame) -> DataFrame:
 def returns_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Returns report over all dates, written under the run's folder and returned from there."""
     out = out or run_folder(spark, "returns_summary")
-    return store_report(spark, returns_totals(load_clean_lines(spark, root)), out, "returns")
+    lines = load_clean_lines(spark, root, ["billseries", "billdate", "alternatestorecode", "username", "billnumber", "amount"])
+    return store_report(spark, returns_totals(lines), out, "returns")

@@ -20,6 +20,7 @@ from shelfwise.session import run_folder
 from shelfwise.sources.tables import read_table
 
 BATCH_KEY = ["storecode", "productcode", "batchdescription"]
+DEMAND_COLUMNS = ["billseries", "billdate", "storecode", "productcode", "quantity"]
 VALUE = "decimal(38,2)"
 
 
@@ -224,12 +225,12 @@ def stock_expiry_risk(spark: SparkSession, root: str, snapshot: dt.date | None =
 
 def stock_cover_days(spark: SparkSession, root: str, snapshot: dt.date | None = None) -> DataFrame:
     """Days of demand covered by the snapshot's stock per store and product."""
-    return cover_days_from(read_table(spark, root, "stock"), load_clean_lines(spark, root), snapshot)
+    return cover_days_from(read_table(spark, root, "stock"), load_clean_lines(spark, root, DEMAND_COLUMNS), snapshot)
 
 
 def non_moving_stock_value(spark: SparkSession, root: str, snapshot: dt.date | None = None) -> DataFrame:
     """Value of stock in products that sold nothing at the store in the last four months."""
-    return non_moving_value_from(read_table(spark, root, "stock"), load_clean_lines(spark, root), snapshot)
+    return non_moving_value_from(read_table(spark, root, "stock"), load_clean_lines(spark, root, DEMAND_COLUMNS), snapshot)
 
 
 def current_stock_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

@@ -17,6 +17,11 @@ from shelfwise.plans.sales import BILL_KEY, clean_headers, load_clean_lines, loa
 from shelfwise.sources.tables import read_table
 
 BIG_MONEY = "decimal(28,2)"
+# Clean-line columns the trend queries read.
+LINE_COLUMNS = [
+    "billseries", "billdate", "alternatestorecode", "storecode", "billnumber", "username", "customercode",
+    "productcode", "quantity", "amount",
+]
 
 
 def _money_sum(cond: Column | None = None) -> Column:
@@ -205,64 +210,64 @@ def reconciliation_from(clean: DataFrame, headers: DataFrame) -> DataFrame:
 
 def store_day_net_sales(spark: SparkSession, root: str) -> DataFrame:
     """Sales, returns and net sales per store and day."""
-    return store_day_from(load_clean_lines(spark, root))
+    return store_day_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def store_month_growth(spark: SparkSession, root: str) -> DataFrame:
     """Net sales per store and month with change against the previous calendar month."""
-    return month_growth_from(load_clean_lines(spark, root))
+    return month_growth_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def salesperson_month_rank(spark: SparkSession, root: str) -> DataFrame:
     """Salespeople ranked by sales within each store and month; ties share a rank."""
-    return salesperson_rank_from(load_clean_lines(spark, root))
+    return salesperson_rank_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def top_products_store_month(spark: SparkSession, root: str) -> DataFrame:
     """Top ten products by sales per store and month, ties at the tenth place kept."""
-    return top_products_from(load_clean_lines(spark, root))
+    return top_products_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def generic_share_by_salesperson(spark: SparkSession, root: str) -> DataFrame:
     """Share of generic medicine in each salesperson's monthly sales."""
-    return generic_share_from(load_clean_lines(spark, root), load_product_attributes(spark, root))
+    return generic_share_from(load_clean_lines(spark, root, LINE_COLUMNS), load_product_attributes(spark, root))
 
 
 def returns_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Returned share of each product's monthly sales."""
-    return returns_rate_from(load_clean_lines(spark, root))
+    return returns_rate_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def rolling_7day_store_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per store with a trailing seven-day total."""
-    return rolling_7day_from(load_clean_lines(spark, root))
+    return rolling_7day_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def basket_size_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     """Bills, lines per bill and average bill value per store and month."""
-    return basket_size_from(load_clean_lines(spark, root))
+    return basket_size_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def sample_bills_for_audit(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """A repeatable stratified random sample of sale bills per store and month."""
-    return audit_sample_from(load_clean_lines(spark, root), seed)
+    return audit_sample_from(load_clean_lines(spark, root, LINE_COLUMNS), seed)
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct identified customers per store and month (about 1% error)."""
-    return approx_customers_from(load_clean_lines(spark, root))
+    return approx_customers_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def approx_bill_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of sale bill values per store and month."""
-    return approx_quantiles_from(load_clean_lines(spark, root))
+    return approx_quantiles_from(load_clean_lines(spark, root, LINE_COLUMNS))
 
 
 def approx_top_products(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most frequently sold products over all sale lines."""
-    return top_products_overall_from(load_clean_lines(spark, root), k)
+    return top_products_overall_from(load_clean_lines(spark, root, LINE_COLUMNS), k)
 
 
 def bill_header_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each sale bill's line total against its header amount."""
-    return reconciliation_from(load_clean_lines(spark, root), clean_headers(read_table(spark, root, "sales_abstract")))
+    return reconciliation_from(load_clean_lines(spark, root, LINE_COLUMNS), clean_headers(read_table(spark, root, "sales_abstract")))
