@@ -23,6 +23,16 @@ def _block(order_col: str, block: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(block)).cast("bigint")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` where null keys match each other (a null partition is a partition)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, on=cond, how="left").drop(*[f"_r_{k}" for k in keys])
+
+
 def carry_forward(
     df: DataFrame,
     partition_cols: Sequence[str],
@@ -48,7 +58,7 @@ def carry_forward(
     incoming = summary.select(*parts, "_blk", F.last("_blk_last", ignorenulls=True).over(earlier).alias("_incoming"))
 
     return (
-        scanned.join(incoming, on=[*parts, "_blk"], how="left")
+        _join_null_safe(scanned, incoming, [*parts, "_blk"])
         .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_incoming")))
         .drop("_blk", "_local", "_incoming")
     )
@@ -80,7 +90,7 @@ def running_position(
     offsets = sizes.select(*parts, "_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
 
     return (
-        numbered.join(offsets, on=[*parts, "_blk"], how="left")
+        _join_null_safe(numbered, offsets, [*parts, "_blk"])
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_blk", "_local", "_offset")
     )
