@@ -197,7 +197,8 @@ def months_with_history(spark: SparkSession, root: str) -> DataFrame:
 def repeat_customer_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Repeat-customer report, written under the run's folder and returned from there."""
     out = out or run_folder(spark, "repeat_customer_sales")
-    return store_report(spark, repeat_sales_from(load_visits(spark, root)), out, "repeatcustomer")
+    report = repeat_sales_from(load_visits(spark, root))
+    return store_report(spark, report, out, "repeatcustomer", order_by=["month", "billdate", "alternatestorecode", "username"])
 
 
 def customer_rfm(spark: SparkSession, root: str, as_of: dt.date = dt.date(2023, 12, 31)) -> DataFrame:

@@ -73,7 +73,9 @@ def weekday_hour_from(lines: DataFrame) -> DataFrame:
 def hourly_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly report with every empty bucket as zero, written under the run's folder."""
     out = out or run_folder(spark, "hourly_sales")
-    return store_report(spark, hourly_sales_from(load_clean_lines(spark, root, LINE_COLUMNS)), out, "hourly")
+    labels = F.array(*[F.lit(label) for label in hour_bucket_labels()])
+    clock_order = ["alternatestorecode", "billdate", F.array_position(labels, F.col("cat"))]
+    return store_report(spark, hourly_sales_from(load_clean_lines(spark, root, LINE_COLUMNS)), out, "hourly", order_by=clock_order)
 
 
 def weekday_hour_sales(spark: SparkSession, root: str) -> DataFrame:

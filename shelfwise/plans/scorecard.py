@@ -475,4 +475,4 @@ def returns_summary(spark: SparkSession, root: str, out: str | None = None) -> D
     """Returns report over all dates, written under the run's folder and returned from there."""
     out = out or run_folder(spark, "returns_summary")
     lines = load_clean_lines(spark, root, ["billseries", "billdate", "alternatestorecode", "username", "billnumber", "amount"])
-    return store_report(spark, returns_totals(lines), out, "returns")
+    return store_report(spark, returns_totals(lines), out, "returns", order_by=["billdate", "alternatestorecode", "salesmanname"])

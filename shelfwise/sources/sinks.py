@@ -13,12 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row, replacing an earlier export at ``path``."""
+def write_report_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
+    """CSV with a header row, replacing an earlier export at ``path``.
+
+    ``order_by`` sorts the export for readers; ordering is applied only here, at the sink,
+    never inside the computation.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def store_report(spark: SparkSession, df: DataFrame, folder: str, name: str, csv: bool = True) -> DataFrame:
+def store_report(
+    spark: SparkSession, df: DataFrame, folder: str, name: str, csv: bool = True, order_by: list | None = None
+) -> DataFrame:
     """Write a report to ``folder/name`` (Parquet, and CSV beside it) and return the stored copy.
 
     Reading the stored copy back cuts the lineage, so later actions on the returned
@@ -28,7 +36,7 @@ def store_report(spark: SparkSession, df: DataFrame, folder: str, name: str, csv
     df.write.mode("overwrite").parquet(target)
     stored = spark.read.parquet(target)
     if csv:
-        write_report_csv(stored, f"{folder}/{name}_csv")
+        write_report_csv(stored, f"{folder}/{name}_csv", order_by)
     return stored
 
 
