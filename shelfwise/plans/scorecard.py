@@ -19,7 +19,7 @@ from shelfwise.config import DEFAULT_PERIOD, DEFAULT_RULES, Period, ScorecardRul
 from shelfwise.functions.codes import RETURN, SALE, in_band
 from shelfwise.operators.relational import flag_members
 from shelfwise.plans.sales import BILL_KEY, load_clean_headers, load_clean_lines, load_product_attributes
-from shelfwise.session import run_folder
+from shelfwise.session import materialize, run_folder
 from shelfwise.sources.sinks import store_report
 from shelfwise.sources.tables import read_table
 
@@ -307,21 +307,25 @@ def _sum_type(name: str) -> str:
     return MONEY
 
 
-def user_sales_table(
+def bill_measures(
     lines: DataFrame,
     headers: DataFrame,
     attributes: DataFrame,
+    minmax: DataFrame | None = None,
     rules: ScorecardRules = DEFAULT_RULES,
     cohort_scope: tuple[str, ...] = (),
 ) -> DataFrame:
-    """23 sums and 6 distinct counts per (billdate, alternatestorecode, storecode, username).
+    """Every scorecard measure pre-aggregated to (user key, bill, customer).
 
-    The six distinct counts would make Spark expand every line six-fold. Lines are first
-    reduced to one row per (user key, bill, customer) with the sums and "any line
-    qualifies" flags; the distinct counts then run over those much fewer rows.
+    The six distinct counts of the scorecard would make Spark expand every line six-fold;
+    reducing lines to one row per (user key, bill, customer) with sums and "any line
+    qualifies" flags first leaves the distinct counts far fewer rows. The pooled
+    stocking-list and multivitamin sums and the bill values come from the same rows.
     """
     enriched = with_category_measures(with_offer_measures(with_product_attributes(lines, attributes), rules), rules)
     flagged = with_chronic_cohort(with_new_customer_flag(enriched, headers, rules), rules, cohort_scope)
+    if minmax is not None:
+        flagged = with_minmax_flag(flagged, minmax)
     carry = F.col("is_carry_bag")
     measures = {
         **{name: F.col(name) for name in ["amount", "quantity", "offersale", "offerqty"]},
@@ -329,7 +333,11 @@ def user_sales_table(
         "carrbsale": F.when(carry, F.col("amount")),
         "carrbqty": F.when(carry, F.col("rawquantity")),
         **new_customer_columns(),
+        "mvsale": F.when(F.col("is_multivitamin"), F.col("amount")),
+        "mvqty": F.when(F.col("is_multivitamin"), F.col("qty")),
     }
+    if minmax is not None:
+        measures["nonminmaxsale"] = F.when(~F.col("on_minmax"), F.col("amount"))
     new, cohort, cust = F.col("is_new"), F.col("in_cohort"), F.col("customercode").isNotNull()
     flags = {
         "f_new": new,
@@ -338,11 +346,15 @@ def user_sales_table(
         "f_acute": new & cust & ~cohort & (F.col("therapy") == rules.acute_label),
         "f_chronic_generic": new & cohort & F.col("is_generic"),
     }
-    per_bill = flagged.groupBy(*USER_KEY, "billnumber", "customercode").agg(
+    return flagged.groupBy(*USER_KEY, "billnumber", "customercode").agg(
         *[F.sum(expr).alias(name) for name, expr in measures.items()],
         *[F.max(expr).alias(name) for name, expr in flags.items()],
     )
 
+
+def users_from_bills(per_bill: DataFrame) -> DataFrame:
+    """The 23 sums and 6 distinct counts per user key from pre-aggregated bill rows."""
+
     def distinct_when(flag: str, col: str) -> Column:
         return F.count_distinct(F.when(F.col(flag), F.col(col)))
 
@@ -357,6 +369,17 @@ def user_sales_table(
     )
 
 
+def user_sales_table(
+    lines: DataFrame,
+    headers: DataFrame,
+    attributes: DataFrame,
+    rules: ScorecardRules = DEFAULT_RULES,
+    cohort_scope: tuple[str, ...] = (),
+) -> DataFrame:
+    """23 sums and 6 distinct counts per (billdate, alternatestorecode, storecode, username)."""
+    return users_from_bills(bill_measures(lines, headers, attributes, None, rules, cohort_scope))
+
+
 def scorecard_table(
     lines: DataFrame,
     headers: DataFrame,
@@ -367,18 +390,25 @@ def scorecard_table(
 ) -> DataFrame:
     """User sales joined to the pooled stocking-list, multivitamin and bill-band measures (40 columns).
 
-    The pooled measures lack ``storecode`` and so repeat on every store code that shares
-    an alternate code, as the chain's scorecard has always reported them.
+    The bill-level measures are computed once and checkpointed; the user, pooled and band
+    aggregations all read that copy. The pooled measures lack ``storecode`` and so repeat
+    on every store code that shares an alternate code, as the chain's scorecard has always
+    reported them.
     """
-    users = user_sales_table(lines, headers, attributes, rules, cohort_scope)
-    flagged = with_minmax_flag(with_offer_measures(with_product_attributes(lines, attributes), rules), minmax)
-    on, mv = F.col("on_minmax"), F.col("is_multivitamin")
-    pooled = flagged.groupBy(*POOLED_KEY).agg(
-        _sum(F.when(~on, F.col("amount")), MONEY).alias("nonminmaxsale"),
-        _sum(F.when(mv, F.col("amount")), MONEY).alias("mvsale"),
-        _sum(F.when(mv, F.col("qty")), QTY).alias("mvqty"),
+    per_bill = materialize(bill_measures(lines, headers, attributes, minmax, rules, cohort_scope))
+    users = users_from_bills(per_bill)
+    pooled = per_bill.groupBy(*POOLED_KEY).agg(
+        _sum(F.col("nonminmaxsale"), MONEY).alias("nonminmaxsale"),
+        _sum(F.col("mvsale"), MONEY).alias("mvsale"),
+        _sum(F.col("mvqty"), QTY).alias("mvqty"),
+    )
+    bills = per_bill.groupBy(*USER_KEY, "billnumber").agg(F.sum("amount").alias("value"))
+    bands = bills.groupBy(*POOLED_KEY).agg(
+        *[
+            F.count_distinct(F.when(in_band(F.col("value"), low, high, lc, hc), F.col("billnumber"))).alias(name)
+            for name, low, high, lc, hc in rules.value_bands
+        ]
     )
-    bands = bill_band_counts(lines, rules)
     band_names = [b[0] for b in rules.value_bands]
     return (
         users.join(pooled, on=POOLED_KEY, how="left")
