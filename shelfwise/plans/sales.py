@@ -135,7 +135,7 @@ def write_clean_lines(clean: DataFrame, path: str) -> None:
     """Store clean lines partitioned by bill month; reports then prune by month."""
     (
         clean.withColumn("bill_month", month_start("billdate"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("bill_month")
         .parquet(path)
     )
@@ -233,7 +233,7 @@ def clean_sales_detail(spark: SparkSession, root: str, out: str | None = None) -
     out = out or run_folder(spark, "clean_sales_detail")
     raw = read_table(spark, root, "sales_detail")
     write_clean_lines(clean_lines(raw), f"{out}/clean_lines")
-    rejected_lines(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected_lines(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return read_clean_lines(spark, f"{out}/clean_lines")
 
 

@@ -186,7 +186,7 @@ class CurrentStockTable:
         merged = newest_per_batch(rows if current is None else current.unionByName(rows))
         version = (ledger[-1]["version"] + 1) if ledger else 1
         path = f"{self.root}/v{version:06d}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(version, snapshot_date, path)], "version bigint, snapshot_date date, path string"
         )

@@ -1,8 +1,9 @@
 """Report and document sinks.
 
 Reports are stored as Parquet (typed, for downstream jobs) and exported as CSV with a
-header (for people). Writes replace the target folder, which is always one the job
-created for this run or a partition it owns.
+header (for people). A whole-folder write refuses an existing target, so nothing a caller
+already has is removed; only a partition the job itself owns (a report period) is
+replaced when a run is repeated.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """CSV with a header row, replacing an earlier export at ``path``.
+    """CSV with a header row at ``path``, which must not exist yet.
 
     ``order_by`` sorts the export for readers; ordering is applied only here, at the sink,
     never inside the computation.
     """
     if order_by:
         df = df.orderBy(*order_by)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def store_report(
@@ -33,7 +34,7 @@ def store_report(
     DataFrame do not recompute the report.
     """
     target = f"{folder}/{name}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     stored = spark.read.parquet(target)
     if csv:
         write_report_csv(stored, f"{folder}/{name}_csv", order_by)
@@ -65,7 +66,7 @@ def write_period_partitioned(df: DataFrame, root: str, run_date: dt.date) -> Non
 
 def write_documents_json(docs: DataFrame, path: str, partition_col: str | None = "doc_type") -> None:
     """Documents as JSON Lines, one file set per document type."""
-    writer = docs.write.mode("overwrite")
+    writer = docs.write.mode("errorifexists")
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.json(path)
