@@ -1,11 +1,13 @@
 """Structured Streaming over arriving dump files.
 
-Dump rows are read as a file stream. Each row gets an event time (its bill date, or the
-month its file names when the date is unreadable) and a watermark that trails the newest
-event time by ``late`` (three months by default, so lines arriving up to two months after
-their bill date still count). Exact copies of a dump row (same file and position) are
-dropped with ``dropDuplicatesWithinWatermark``, whose state lives in the query's
-checkpoint, so a copy arriving in a later batch or after a restart is still dropped.
+Dump rows are read as a file stream. Each row's event time is the month its dump file was
+cut for (its bill date when the file name carries no month), so the watermark follows
+arrival, and a line whose bill date is months older than its file still lands. The
+watermark trails the newest event time by ``late`` (three months by default). Exact copies
+of a dump row (same file and position) share an event time and are dropped with
+``dropDuplicatesWithinWatermark``, whose state lives in the query's checkpoint, so a copy
+arriving in a later batch or after a restart is still dropped; a file offered again after
+the watermark has passed its month is dropped whole as a late copy.
 
 Every micro-batch is written by ``foreachBatch`` into a folder named by its batch id and
 replaced when Spark replays that batch after a failure, so each sink is exactly-once.
@@ -38,7 +40,7 @@ def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
 
 def distinct_rows(raw: DataFrame, late: str = DEFAULT_LATE) -> DataFrame:
     """Each dump row once, with ``reason`` (null when it passes cleaning) and its event time."""
-    event = F.coalesce(parse_bill_date("billdate"), dump_file_month("source_file")).cast("timestamp")
+    event = F.coalesce(dump_file_month("source_file"), parse_bill_date("billdate")).cast("timestamp")
     return (
         with_reject_reason(raw)
         .withColumn("event_time", F.coalesce(event, F.lit("1970-01-01").cast("timestamp")))
