@@ -26,7 +26,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         scratch = tempfile.mkdtemp(prefix="shelfwise-tests-")
         session.sparkContext.setCheckpointDir(scratch)
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
 
