@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     module_name, _, func_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"shelfwise.{module_name}"), func_name)
-    spark = build_session(args.master) if args.master else build_session("local[*]")
+    spark = build_session(args.master)
     job(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 

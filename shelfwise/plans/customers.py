@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.config import DEFAULT_REPEAT, RepeatRules
 from shelfwise.functions.codes import SALE
 from shelfwise.functions.dates import month_start
-from shelfwise.plans.sales import BILL_KEY, load_clean_lines, load_product_attributes, write_clean_lines
+from shelfwise.plans.sales import BILL_KEY, load_clean_lines, load_product_attributes
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import store_report
 
@@ -214,12 +214,13 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def customer_dimension_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Build the customer dimension by merging bill months one at a time into a stored table.
 
-    Clean lines are stored once partitioned by bill month; each merge reads a single
-    month partition and replaces that month's partials.
+    The clean lines of this run are stored by bill month; each merge reads a single month
+    and replaces that month's partials, so a rerun on the same table changes nothing.
     """
     table = table or run_folder(spark, "customer_dimension")
-    write_clean_lines(load_clean_lines(spark, root), f"{table}/clean_lines")
-    stored = spark.read.parquet(f"{table}/clean_lines")
+    lines = run_folder(spark, "customer_lines")
+    load_clean_lines(spark, root, CUSTOMER_COLUMNS).withColumn("bill_month", month_start("billdate")).write.partitionBy("bill_month").parquet(lines)
+    stored = spark.read.parquet(lines)
     months = [r["bill_month"] for r in stored.select("bill_month").distinct().orderBy("bill_month").collect()]
     for month in months:
         merge_customer_month(spark, stored.where(F.col("bill_month") == F.lit(month)).drop("bill_month"), month, f"{table}/partials")

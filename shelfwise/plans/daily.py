@@ -26,7 +26,7 @@ from shelfwise.plans.hourly import hourly_sales_from
 from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, clean_headers, clean_lines, dump_file_names, load_product_attributes, rejected_lines
 from shelfwise.plans.scorecard import returns_totals, scorecard_lines, scorecard_table
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import previous_day_period, write_period_partitioned
+from shelfwise.sources.sinks import previous_day_period, replace_partition, write_period_partitioned
 from shelfwise.sources.tables import read_table
 
 REPORTS = ("scorecard", "returns", "repeatcustomer", "hourly")
@@ -73,12 +73,12 @@ def daily_report_tables(
 
 
 def run_daily_reports(spark: SparkSession, root: str, run_date: dt.date, out: str) -> DataFrame:
-    """Write the day's four reports under ``out/<report>/year=/month=``; return row counts."""
+    """Write the day's four reports under ``out/<report>/report_year=/report_month=``; return row counts."""
     year, month = previous_day_period(run_date)
     counts = []
     for name, table in daily_report_tables(spark, root, run_date).items():
         write_period_partitioned(table, f"{out}/{name}", run_date)
-        stored = spark.read.parquet(f"{out}/{name}").where((F.col("year") == year) & (F.col("month") == month))
+        stored = spark.read.parquet(f"{out}/{name}").where((F.col("report_year") == year) & (F.col("report_month") == month))
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), F.lit(year).alias("year"), F.lit(month).alias("month"), "rows"))
     result = counts[0]
     for c in counts[1:]:
@@ -113,12 +113,7 @@ class CleanLineStore:
         """Replace ``source_file``'s partition of the clean table and quarantine, then record it."""
         rows = raw.where(F.col("source_file") == source_file)
         for frame, path in ((clean_lines(rows), self.lines_path), (rejected_lines(rows), self.quarantine_path)):
-            (
-                frame.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_file")
-                .parquet(path)
-            )
+            replace_partition(frame.drop("source_file"), path, source_file=source_file)
         entry = self.spark.createDataFrame([(source_file, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "source_file string, loaded_at timestamp_ntz")
         entry.write.mode("append").parquet(self.ledger_path)
 

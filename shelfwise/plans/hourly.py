@@ -1,9 +1,9 @@
 """Sales by hour of day.
 
 The hourly report shows every (store, date, hour bucket) cell, empty ones as zero. The
-grid is built from the distinct dates (a distributed DataFrame) with the store list and
-the 17 bucket labels exploded onto each date. The store list is a scalar subquery whose
-size is checked, so no cartesian join is planned and nothing unbounded is broadcast.
+grid is built from the distinct stores (a distributed DataFrame) with the list of dates and
+the 17 bucket labels exploded onto each store. The calendar bounds the list of dates, so no
+cartesian join is planned and nothing unbounded is held at once.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from shelfwise.plans.sales import BILL_KEY, load_clean_lines
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import store_report
 
-# Upper bound on stores spanned by the dense grid; a larger store list fails the query.
-MAX_GRID_STORES = 100_000
+# Days from year 1 to 9999: there are no more dates.
+CALENDAR_DAYS = 3_652_059
 LINE_COLUMNS = ["billseries", "alternatestorecode", "storecode", "billdate", "billtime", "billnumber", "amount"]
 
 
@@ -38,11 +38,10 @@ def hourly_cells(lines: DataFrame) -> DataFrame:
 def hourly_grid(lines: DataFrame) -> DataFrame:
     """Every store x date x bucket, stores and dates as found in the lines."""
     lines = lines.where(F.col("billseries").isin(SALE, RETURN))
-    stores = bounded_values(lines.select("alternatestorecode").distinct(), "alternatestorecode", MAX_GRID_STORES)
+    dates = bounded_values(lines.select("billdate").distinct(), "billdate", CALENDAR_DAYS)
     labels = F.array(*[F.lit(label) for label in hour_bucket_labels()])
-    return lines.select("billdate").distinct().select(
-        F.explode(stores).alias("alternatestorecode"), "billdate", F.explode(labels).alias("cat")
-    )
+    days = lines.select("alternatestorecode").distinct().select("alternatestorecode", F.explode(dates).alias("billdate"))
+    return days.select("alternatestorecode", "billdate", F.explode(labels).alias("cat"))
 
 
 def hourly_sales_from(lines: DataFrame, dense: bool = True) -> DataFrame:

@@ -36,7 +36,8 @@ def ledger_wide_from(lines: DataFrame, width: int | None = None) -> DataFrame:
     """One row per voucher with ``particulars_0``, ``vch_type_0``, ``debit_0`` ... columns.
 
     ``width`` is the number of positional columns per field; by default the length of the
-    longest voucher (one small aggregate), so every voucher is padded with nulls to it.
+    longest voucher (one small aggregate), so every voucher is padded with nulls to it. A
+    voucher with more lines than a given ``width`` fails the query, as lines would be lost.
     """
     if width is None:
         width = lines.agg(F.max("position")).first()[0]
@@ -44,6 +45,8 @@ def ledger_wide_from(lines: DataFrame, width: int | None = None) -> DataFrame:
     grouped = lines.groupBy(*VOUCHER).agg(
         collect_in_order("position", F.struct(*[F.col(f) for f in WIDE_FIELDS])).alias("rows")
     )
+    too_long = F.raise_error(F.concat(F.lit(f"more than {width} lines in voucher "), F.coalesce("vch_no", F.lit("null"))))
+    grouped = grouped.withColumn("rows", F.when(F.size("rows") <= width, F.col("rows")).otherwise(too_long))
     cols = [F.get(F.col("rows"), i)[f].alias(f"{f}_{i}") for f in WIDE_FIELDS for i in range(width)]
     return grouped.select(*VOUCHER, *cols)
 

@@ -8,6 +8,7 @@ snapshot filter is applied at the scan) and join sales or the min/max list on
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,9 +153,9 @@ def newest_per_batch(rows: DataFrame) -> DataFrame:
 class CurrentStockTable:
     """A stored current-stock table that snapshots are upserted into.
 
-    Each merge writes a new version folder and then records it in a small ledger table;
-    a stop between the two leaves the previous version current, and a rerun repeats the
-    merge. The newest snapshot wins per batch, so merging a snapshot again, or an older
+    Each merge writes a new version to a folder of its own and then records it in a small
+    ledger table, which decides which folder counts; a stop between the two leaves the
+    previous version current, and a rerun repeats the merge. The newest snapshot wins per batch, so merging a snapshot again, or an older
     one after a newer one, changes nothing.
     """
 
@@ -185,7 +186,7 @@ class CurrentStockTable:
         current = self.current()
         merged = newest_per_batch(rows if current is None else current.unionByName(rows))
         version = (ledger[-1]["version"] + 1) if ledger else 1
-        path = f"{self.root}/v{version:06d}"
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame(
             [(version, snapshot_date, path)], "version bigint, snapshot_date date, path string"

@@ -26,15 +26,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shelfwise") -> SparkSession:
-    """A session for command-line runs and tests: UI off, adaptive execution on."""
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "shelfwise") -> SparkSession:
+    """A session for command-line runs and tests: UI off, adaptive execution on.
+
+    Without ``master`` and ``shuffle_partitions``, those of ``spark-submit`` or the Spark defaults hold.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.driver.memory", "8g")
     )
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -9,9 +9,9 @@ replaced when a run is repeated.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_report_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
@@ -47,21 +47,24 @@ def previous_day_period(run_date: dt.date) -> tuple[int, int]:
     return day.year, day.month
 
 
+def replace_partition(df: DataFrame, root: str, **values: object) -> None:
+    """Replace one partition of the table at ``root``, also when ``df`` has no rows.
+
+    ``values`` name the partition columns in order; ``df`` must not hold them. A dynamic
+    overwrite would leave the old rows of a partition that has none now.
+    """
+    escaped = {k: re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", str(v)) for k, v in values.items()}
+    df.write.mode("overwrite").parquet("/".join([root.rstrip("/"), *(f"{k}={v}" for k, v in escaped.items())]))
+
+
 def write_period_partitioned(df: DataFrame, root: str, run_date: dt.date) -> None:
-    """File ``df`` under ``root/year=YYYY/month=M`` of the day before the run.
+    """File ``df`` under ``root/report_year=YYYY/report_month=M`` of the day before the run.
 
     Only that partition is replaced, so a rerun for the same day overwrites its own output
     and never duplicates it, while other months stay untouched.
     """
     year, month = previous_day_period(run_date)
-    (
-        df.withColumn("year", F.lit(year))
-        .withColumn("month", F.lit(month))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(root)
-    )
+    replace_partition(df, root, report_year=year, report_month=month)
 
 
 def write_documents_json(docs: DataFrame, path: str, partition_col: str | None = "doc_type") -> None:

@@ -1,13 +1,8 @@
 """Structured Streaming over arriving dump files.
 
-Dump rows are read as a file stream. Each row's event time is the month its dump file was
-cut for (its bill date when the file name carries no month), so the watermark follows
-arrival, and a line whose bill date is months older than its file still lands. The
-watermark trails the newest event time by ``late`` (three months by default). Exact copies
-of a dump row (same file and position) share an event time and are dropped with
-``dropDuplicatesWithinWatermark``, whose state lives in the query's checkpoint, so a copy
-arriving in a later batch or after a restart is still dropped; a file offered again after
-the watermark has passed its month is dropped whole as a late copy.
+Dump rows are read as a file stream. Exact copies of a dump row (same file and position)
+count once: each batch drops its own copies and those rows whose keys earlier batches have
+stored for the same files. There is no time limit, so a dump may arrive however late.
 
 Every micro-batch is written by ``foreachBatch`` into a folder named by its batch id and
 replaced when Spark replays that batch after a failure, so each sink is exactly-once.
@@ -21,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import RETURN, SALE, bill_hour, hour_bucket
-from shelfwise.functions.dates import dump_file_month, month_start, parse_bill_date
+from shelfwise.functions.dates import month_start
 from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, ROW_KEY, typed_lines, with_reject_reason
 from shelfwise.plans.trends import store_day_from
 from shelfwise.sources.tables import SCHEMAS
 
-DEFAULT_LATE = "93 days"
-
 
 def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Raw dump rows of the files arriving under ``folder`` (oldest file first)."""
@@ -38,17 +31,6 @@ def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     )
 
 
-def distinct_rows(raw: DataFrame, late: str = DEFAULT_LATE) -> DataFrame:
-    """Each dump row once, with ``reason`` (null when it passes cleaning) and its event time."""
-    event = F.coalesce(dump_file_month("source_file"), parse_bill_date("billdate")).cast("timestamp")
-    return (
-        with_reject_reason(raw)
-        .withColumn("event_time", F.coalesce(event, F.lit("1970-01-01").cast("timestamp")))
-        .withWatermark("event_time", late)
-        .dropDuplicatesWithinWatermark(ROW_KEY)
-    )
-
-
 def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
@@ -60,8 +42,19 @@ class StreamedLines:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of the batch, each once, that no other batch has stored."""
+        rows = batch.dropDuplicates(ROW_KEY)
+        stored = self._read("keys")
+        if stored is None:
+            return rows
+        # A batch holds the few files of one trigger; only their keys are read.
+        files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]
+        earlier = stored.where((F.col("batch") != batch_id) & F.col("source_file").isin(files))
+        return rows.join(earlier, on=ROW_KEY, how="left_anti")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_reject_reason(self.new_rows(batch, batch_id)).persist()
         clean = typed_lines(batch.where(F.col("reason").isNull()))
         _replace(clean, f"{self.root}/clean/batch={batch_id}")
         _replace(batch.where(F.col("reason").isNotNull()).select(*ROW_KEY, "reason"), f"{self.root}/quarantine/batch={batch_id}")
@@ -77,13 +70,14 @@ class StreamedLines:
             .agg(F.sum("amount").alias("amount"))
         )
         _replace(hours, f"{self.root}/hourly_bills/batch={batch_id}")
+        # The keys come last: a batch that stopped before them is repeated as a whole.
+        batch.select(*ROW_KEY).write.mode("overwrite").partitionBy("source_file").parquet(f"{self.root}/keys/batch={batch_id}")
         batch.unpersist()
 
-    def run(self, stream: DataFrame, late: str = DEFAULT_LATE) -> None:
+    def run(self, stream: DataFrame) -> None:
         """Process everything available now, in batches, then stop; resumable from the checkpoint."""
         query = (
-            distinct_rows(stream, late)
-            .writeStream.foreachBatch(self.write_batch)
+            stream.writeStream.foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(availableNow=True)
             .start()

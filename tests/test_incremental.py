@@ -67,4 +67,4 @@ def test_daily_rerun_replaces_its_partition(spark, odd):
     again = {r.report: r.rows for r in daily.run_daily_reports(spark, odd, run_date, out).collect()}
     assert first == again and first["scorecard"] > 0 and first["hourly"] > 0
     stored = spark.read.parquet(f"{out}/scorecard")
-    assert stored.select("year", "month").distinct().collect() == [(2023, 5)]
+    assert stored.select("report_year", "report_month").distinct().collect() == [(2023, 5)]
