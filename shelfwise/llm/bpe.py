@@ -27,7 +27,8 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N
 BLANK = "\t-\r \x85\xa0  -     　"
 CHUNK = f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 
-CACHED = 250_000
+# Entries in each half of a cache, and the longest text that is kept.
+CACHED = 400_000
 CACHED_LENGTH = 48
 
 
@@ -91,6 +92,26 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class Recent:
+    """Ids of the texts met most recently. When the newer half is full, it takes the place of the older one."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def find(self, text: str) -> bytes | None:
+        packed = self.new.get(text)
+        if packed is None and (packed := self.old.get(text)) is not None:
+            self.keep(text, packed)
+        return packed
+
+    def keep(self, text: str, packed: bytes) -> None:
+        if len(text) <= CACHED_LENGTH:
+            if len(self.new) >= CACHED:
+                self.old, self.new = self.new, {}
+            self.new[text] = packed
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary, given as the text of its tokenizer file."""
 
@@ -112,31 +133,26 @@ class ByteBpe:
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.split_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.chunks, self.pieces = re.compile(CHUNK).findall, regex.compile(PIECE).findall
-        self.cache: dict[str, bytes] = {}
-        self.piece_cache: dict[str, bytes] = {}
+        self.known_chunks, self.known_pieces = Recent(), Recent()
 
     def _piece(self, piece: str) -> bytes:
-        packed = self.piece_cache.get(piece)
+        packed = self.known_pieces.find(piece)
         if packed is None:
             ids = merge([self.start[b] for b in piece.encode()], self.ranks, self.merged)
             packed = b"".join(i.to_bytes(4, "little") for i in ids)
-            if len(piece) <= CACHED_LENGTH:
-                if len(self.piece_cache) >= CACHED:
-                    self.piece_cache.clear()
-                self.piece_cache[piece] = packed
+            self.known_pieces.keep(piece, packed)
         return packed
 
     def _chunk(self, chunk: str) -> bytes:
-        packed = b"".join(map(self._piece, self.pieces(chunk)))
-        if len(chunk) <= CACHED_LENGTH:
-            if len(self.cache) >= CACHED:
-                self.cache.clear()
-            self.cache[chunk] = packed
+        packed = self.known_chunks.find(chunk)
+        if packed is None:
+            packed = b"".join(map(self._piece, self.pieces(chunk)))
+            self.known_chunks.keep(chunk, packed)
         return packed
 
     def _plain(self, text: str) -> bytes:
         chunks = self.chunks(text)
-        packed = list(map(self.cache.get, chunks))
+        packed = list(map(self.known_chunks.new.get, chunks))
         if None in packed:
             packed = [self._chunk(c) if p is None else p for c, p in zip(chunks, packed)]
         return b"".join(packed)
