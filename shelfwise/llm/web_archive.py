@@ -7,13 +7,16 @@ Reading has to find record boundaries from the middle of a file, where the openi
 record may also occur inside a payload. Every task therefore emits all candidates in its
 split, each with the offset at which its record would end. Pointer jumping from the start of
 each file then keeps those that the chain of records reaches; openings inside payloads are
-never reached.
+never reached. Chains are first shortened within each split, so the jumps across a file go from
+split to split, and their number depends on how many splits a file has, not on its records.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -117,17 +120,42 @@ def _parts(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.col("value").cast("binary").alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
 
 
-def _reached(pointers: DataFrame) -> DataFrame:
-    """(file, at) of all records on the chain from offset 0 of each file, given each candidate's (file, at, next)."""
-    reached = stored(pointers.where("at = 0").select("file", "at"), "reached")
+def _exits(rows: pd.DataFrame) -> pd.DataFrame:
+    """For each candidate of a split, where the chain that it starts leaves the split or breaks off."""
+    rows = rows.sort_values("at", ignore_index=True)
+    at, after = rows["at"].to_numpy(), rows["next"].to_numpy()
+    found = np.minimum(np.searchsorted(at, after), len(at) - 1)
+    jump = np.where(at[found] == after, found, np.arange(len(at)))
+    while (jump[jump] != jump).any():
+        jump = jump[jump]
+    return pd.DataFrame({"file": rows["file"], "at": at, "next": after[jump]})
+
+
+def _walked(rows: pd.DataFrame) -> pd.DataFrame:
+    """The candidates of a split that its chain passes, from where the chain enters."""
+    after = dict(zip(rows["at"].tolist(), rows["next"].tolist()))
+    passed = []
+    for at in rows.loc[rows["entered"], "at"].tolist():
+        while at in after:
+            passed.append(at)
+            at = after.pop(at)
+    return pd.DataFrame({"file": rows["file"].iloc[0], "at": np.array(passed, np.int64)})
+
+
+def _reached(candidates: DataFrame) -> DataFrame:
+    """(file, at) of all records on the chain from offset 0 of each file, given each candidate's (file, split, at, next)."""
+    pointers = stored(candidates.groupBy("file", "split").applyInPandas(_exits, "file string, at long, next long"), "jumps")
+    entries = pointers.where("at = 0").select("file", "at")
     while True:
-        # Each pass doubles the length of the chain that is known and of the jumps.
-        ahead = reached.join(pointers, ["file", "at"]).select("file", F.col("next").alias("at"))
-        reached = stored(reached.union(ahead).distinct(), "reached")
+        # Each pass doubles the number of splits over which the chain is known, and the jumps.
+        ahead = entries.join(pointers, ["file", "at"]).select("file", F.col("next").alias("at"))
+        entries = stored(entries.union(ahead).distinct(), "entries")
         further = pointers.select("file", F.col("at").alias("next"), F.col("next").alias("_further"))
         pointers = stored(pointers.join(further, ["file", "next"]).select("file", "at", F.col("_further").alias("next")), "jumps")
         if pointers.isEmpty():
-            return reached
+            break
+    entered = candidates.join(entries.withColumn("entered", F.lit(True)), ["file", "at"], "left").fillna(False, "entered")
+    return entered.groupBy("file", "split").applyInPandas(_walked, "file string, at long")
 
 
 def _joined(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +178,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.withColumn("base", F.coalesce(F.sum("bytes").over(earlier), F.lit(0))).drop("bytes")
     # Before the first opening of a file stands an empty part, so each part's own opening precedes it.
     found = found.join(stored(splits, "splits"), ["file", "split"]).withColumn("at", F.col("base") + F.col("place") - len(OPENING))
-    found = stored(found.where("at >= 0").drop("base", "place", "split"), "records")
-    pointers = found.where("record_bytes is not null").select("file", "at", (F.col("at") + F.col("record_bytes")).alias("next"))
-    records = stored(found.join(_reached(pointers), ["file", "at"]), "records")
+    found = found.where("at >= 0").drop("base", "place")
+    candidates = found.where("record_bytes is not null").select("file", "split", "at", (F.col("at") + F.col("record_bytes")).alias("next"))
+    records = stored(found.drop("split").join(_reached(candidates), ["file", "at"]), "records")
 
     broken = records.where("payload_digest is null").select("file", F.col("at").alias("start"), "payload_start", "payload_bytes", "record_bytes")
     if not broken.isEmpty():
