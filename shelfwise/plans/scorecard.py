@@ -12,7 +12,7 @@ join (with skew splitting) when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.config import DEFAULT_PERIOD, DEFAULT_RULES, Period, ScorecardRules
@@ -31,6 +31,15 @@ LINE_COLUMNS = [
 ]
 POOLED_KEY = ["billdate", "alternatestorecode", "username"]
 
+# Measures of the period scorecard, in report order; the value bands follow.
+PERIOD_COLUMNS = [
+    "amount", "billnumber", "quantity", "newcustbill", "newcustsale", "offersale", "offerqty",
+    "brandedotcsale", "brandedotcqty", "brndmedsale", "brndmedqty", "gensale", "genqty", "genotcsale", "genotcqty",
+    "genmedsale", "genmedqty", "otcsale", "otcqty", "carrbsale", "carrbqty", "newcustgnrccat", "newcustgenericsale",
+    "newchroniccust", "newacutecust", "newchronicgenrccust", "newchroniccustsale", "newacutecustsale",
+    "newchronicgenrccustsale", "nonminmaxsale", "mvsale", "mvqty",
+]
+
 QTY = "decimal(18,4)"
 MONEY = "decimal(18,2)"
 
@@ -425,6 +434,34 @@ def scorecard_table(
     )
 
 
+def period_totals_from(per_bill: DataFrame, rules: ScorecardRules = DEFAULT_RULES) -> DataFrame:
+    """One scorecard row per store and salesperson for everything in ``per_bill``, see ``bill_measures``.
+
+    Daily counts can't be added up, as a customer may come on several days, so bills and
+    customers are counted over the whole period. Rows are first reduced to one per bill and
+    customer, then to one per store and salesperson.
+    """
+    bill = F.when(F.col("billnumber").isNotNull(), F.struct("storecode", "billdate", "billnumber"))
+    user = ["alternatestorecode", "username"]
+    value = F.sum("amount").over(Window.partitionBy(*USER_KEY, "billnumber"))
+    counts = {
+        "billnumber": bill,
+        "newcustbill": F.when(F.col("f_new"), bill),
+        "newcustgnrccat": F.when(F.col("f_new_generic"), F.col("customercode")),
+        "newchroniccust": F.when(F.col("f_chronic"), F.col("customercode")),
+        "newacutecust": F.when(F.col("f_acute"), F.col("customercode")),
+        "newchronicgenrccust": F.when(F.col("f_chronic_generic"), F.col("customercode")),
+        **{name: F.when(in_band(F.col("bill_value"), low, high, lc, hc), bill) for name, low, high, lc, hc in rules.value_bands},
+    }
+    wide = {MONEY: "decimal(28,2)", QTY: "decimal(28,4)"}
+    sums = {**{name: _sum_type(name) for name in USER_SALES_SUMS}, "nonminmaxsale": MONEY, "mvsale": MONEY, "mvqty": QTY}
+    totals = per_bill.withColumn("bill_value", value).groupBy(*user).agg(
+        *[F.count_distinct(expr).alias(name) for name, expr in counts.items()],
+        *[_sum(F.col(name), wide.get(kind, kind)).alias(name) for name, kind in sums.items()],
+    )
+    return totals.select(*user, *PERIOD_COLUMNS, *[name for name, *_ in rules.value_bands])
+
+
 # -- jobs over a folder of tables -------------------------------------------------------
 
 
@@ -492,6 +529,17 @@ def sales_scorecard(spark: SparkSession, root: str, period: Period = DEFAULT_PER
     )
 
 
+def scorecard_period_totals(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The scorecard of a whole period: one row per store and salesperson."""
+    per_bill = bill_measures(
+        _lines(spark, root, period),
+        load_clean_headers(spark, root),
+        load_product_attributes(spark, root),
+        read_table(spark, root, "allminmax"),
+    )
+    return period_totals_from(per_bill)
+
+
 def returns_totals(clean: DataFrame) -> DataFrame:
     """Returned bills and amount per (billdate, alternatestorecode, salesmanname), all dates, sign kept."""
     returns = clean.where(F.col("billseries") == RETURN).withColumn("salesmanname", F.coalesce(F.col("username"), F.lit("0")))

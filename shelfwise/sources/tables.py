@@ -12,6 +12,13 @@ from pyspark.sql import types as T
 MONEY = T.DecimalType(18, 2)
 
 SCHEMAS: dict[str, T.StructType] = {
+    "dump_lines": T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("row_pos", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
     "sales_detail": T.StructType(
         [
             T.StructField("source_file", T.StringType()),
