@@ -27,20 +27,11 @@ from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, clean_headers, clean_lines
 from shelfwise.plans.scorecard import returns_totals, scorecard_lines, scorecard_table
 from shelfwise.session import run_folder
 from shelfwise.sources.sinks import previous_day_period, replace_partition, write_period_partitioned
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_if_exists, read_table
 
 REPORTS = ("scorecard", "returns", "repeatcustomer", "hourly")
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
     first = dt.date(month.year, month.month, 1)
     nxt = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import SALE
@@ -89,7 +89,11 @@ def _value_band(amount: Column) -> Column:
 
 
 def repeat_propensity_from(clean: DataFrame, headers: DataFrame, as_of: dt.date, window_months: int = 3) -> DataFrame:
-    """Score each new customer's first bill with the return rate of comparable earlier customers."""
+    """Score each new customer's first bill with the return rate of comparable earlier customers.
+
+    Comparable are customers of the same store and value band or, if there are none yet, of
+    the same band; the score is null while no such customer's window has closed.
+    """
     sales = clean.where((F.col("billseries") == SALE) & F.col("customercode").isNotNull())
     new_bills = headers.where(F.col("newcustomertype") == "NEW").select(*BILL_KEY)
     bills = sales.join(new_bills, on=BILL_KEY, how="left_semi").groupBy(*BILL_KEY).agg(
@@ -111,20 +115,38 @@ def repeat_propensity_from(clean: DataFrame, headers: DataFrame, as_of: dt.date,
     labelled = firsts.join(returned, on=["alternatestorecode", "customercode"], how="left").withColumn(
         "came_back", F.coalesce(F.col("came_back"), F.lit(0))
     )
-    complete = labelled.where(F.add_months(F.col("first_bill"), window_months) <= F.lit(as_of))
-    rates = complete.groupBy("alternatestorecode", "band").agg(
-        F.avg("came_back").alias("rate"), F.count(F.lit(1)).alias("basis")
-    )
-    overall = complete.agg(F.avg("came_back")).scalar()
-    return labelled.join(rates, on=["alternatestorecode", "band"], how="left").select(
+    closed = F.add_months(F.col("first_bill"), window_months)
+    known = labelled.withColumn("closed", closed).withColumn("came_back", F.when(F.col("closed") <= F.lit(as_of), F.col("came_back")))
+    rated = _with_earlier_rate(known, ["alternatestorecode", "band"], "own")
+    rated = _with_earlier_rate(rated, ["band"], "band")
+    return rated.select(
         "alternatestorecode",
         "customercode",
         "first_bill",
         "band",
-        F.coalesce(F.col("rate"), overall).cast("double").alias("propensity"),
-        F.coalesce(F.col("basis"), F.lit(0)).alias("basis"),
-        F.when(F.add_months(F.col("first_bill"), window_months) <= F.lit(as_of), F.col("came_back").cast("boolean")).alias("returned"),
+        F.coalesce("own_rate", "band_rate").alias("propensity"),
+        F.coalesce("own_basis", F.lit(0)).alias("basis"),
+        F.col("came_back").cast("boolean").alias("returned"),
+    )
+
+
+def _with_earlier_rate(customers: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Add the share of customers of the same group that returned, and their number.
+
+    Only those count whose window closed before this customer's first bill, so nobody's own
+    outcome is part of their score. Outcomes are totalled per group and day first, and the
+    running totals go over days.
+    """
+    outcomes = customers.groupBy(*group, F.col("closed").alias("day")).agg(F.sum("came_back").alias("returned"), F.count("came_back").alias("n"))
+    asked = customers.select(*group, F.col("first_bill").alias("day")).distinct()
+    days = outcomes.unionByName(asked, allowMissingColumns=True).withColumn("number", F.datediff("day", F.lit(dt.date(1970, 1, 1))))
+    earlier = Window.partitionBy(*group).orderBy("number").rangeBetween(Window.unboundedPreceding, -1)
+    basis = F.sum("n").over(earlier)
+    rates = days.select(
+        *group, F.col("day").alias("first_bill"), F.col("n").isNull().alias("asked"),
+        F.try_divide(F.sum("returned").over(earlier), basis).cast("double").alias(f"{name}_rate"), basis.alias(f"{name}_basis"),
     )
+    return customers.join(rates.where("asked").drop("asked"), [*group, "first_bill"], "left")
 
 
 # -- jobs over a folder of tables -------------------------------------------------------

@@ -26,12 +26,16 @@ def test_segments_cover_every_customer_once(spark, odd):
     assert ordered["r_score"].is_monotonic_decreasing
 
 
-def test_repeat_propensity_is_the_observed_rate(spark, odd):
+def test_repeat_propensity_uses_earlier_outcomes_only(spark, odd):
     got = outlook.repeat_propensity(spark, odd).toPandas()
-    assert got[["alternatestorecode", "customercode"]].drop_duplicates().shape[0] == len(got)
-    assert got["propensity"].between(0, 1).all()
-    done = got[got["returned"].notna()]
-    rates = done.groupby(["alternatestorecode", "band"])["returned"].mean().rename("expected").reset_index()
-    merged = done.merge(rates, on=["alternatestorecode", "band"])
-    assert (merged["propensity"] - merged["expected"].astype(float)).abs().max() < 1e-9
-    assert pd.api.types.is_float_dtype(got["propensity"])
+    assert len(got) and not got.duplicated(["alternatestorecode", "customercode"]).any()
+    closed = got["first_bill"].map(lambda d: (pd.Timestamp(d) + pd.DateOffset(months=3)))
+    for i, row in got.iterrows():
+        known = got[(got["band"] == row["band"]) & got["returned"].notna() & (closed < pd.Timestamp(row["first_bill"]))]
+        own = known[known["alternatestorecode"] == row["alternatestorecode"]]
+        assert row["basis"] == len(own)
+        basis = own if len(own) else known
+        if len(basis):
+            assert abs(row["propensity"] - basis["returned"].astype(float).mean()) < 1e-9
+        else:
+            assert pd.isna(row["propensity"])
