@@ -17,7 +17,7 @@ from shelfwise.config import DEFAULT_REPEAT, RepeatRules
 from shelfwise.functions.codes import SALE
 from shelfwise.functions.dates import month_start
 from shelfwise.plans.sales import BILL_KEY, load_clean_lines, load_product_attributes
-from shelfwise.session import run_folder
+from shelfwise.session import materialize, run_folder
 from shelfwise.sources.sinks import store_report
 
 VISIT_KEY = ["billdate", "alternatestorecode", "username", "customercode"]
@@ -81,6 +81,8 @@ def repeat_sales_from(visits: DataFrame, rules: RepeatRules = DEFAULT_REPEAT) ->
 
     ``repeatbills`` counts repeating visits (customer-day-salesperson rows), not bills.
     """
+    # Months, flags and totals all read this copy instead of the bill lines.
+    visits = materialize(visits)
     months = months_with_history_from(visits, rules.lookback_months).select("month")
     flags = repeat_flags(visits, rules.lookback_months)
     v = visits.withColumn("month", month_start("billdate")).join(months, on="month", how="left_semi")

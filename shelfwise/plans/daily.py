@@ -8,7 +8,7 @@
   source file, with a quarantine beside it and a ledger of loaded files. A stop at any
   point is safe: a file's partition is replaced before the ledger records it, so a file
   offered again is reloaded in place, never duplicated.
-* ``refresh_reports`` recomputes only the report months that newly loaded rows touch
+* ``refresh_reports`` recomputes only the report months that new lines or bill headers touch
   (for repeat customers also the three months after, whose lookback they change).
 """
 
@@ -149,12 +149,14 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def refresh_reports(
-    spark: SparkSession, store: CleanLineStore, root: str, months: list[dt.date], out: str, lookback: int = 3
+    spark: SparkSession, store: CleanLineStore, headers: DataFrame, root: str, months: list[dt.date], out: str, lookback: int = 3
 ) -> None:
-    """Recompute the monthly reports of ``months`` (and the repeat months they affect) in place."""
-    clean = store.lines()
+    """Recompute the monthly reports of ``months`` (and the repeat months they affect) in place.
+
+    ``headers`` are the clean bill headers known so far. Only lines of these months are read,
+    and for repeat customers those of the months around them.
+    """
     attributes = load_product_attributes(spark, root)
-    headers = clean_headers(read_table(spark, root, "sales_abstract"))
     minmax = read_table(spark, root, "allminmax")
     repeat_months = sorted({_add_months(m, k) for m in months for k in range(lookback + 1)})
 
@@ -170,12 +172,16 @@ def refresh_reports(
         return
     first, _ = _month_bounds(months[0])
     _, last = _month_bounds(months[-1])
-    wanted = clean.where(month_start("billdate").isin(list(months))).withColumn("report_month", month_start("billdate"))
+    in_range = store.lines().where(F.col("billdate").between(F.lit(first), F.lit(last)))
+    wanted = in_range.where(month_start("billdate").isin(list(months))).withColumn("report_month", month_start("billdate"))
     card = scorecard_table(scorecard_lines(wanted, Period(first, last)), headers, attributes, minmax, cohort_scope=("report_month",))
     write(card.withColumn("report_month", month_start("billdate")), "scorecard")
     write(returns_totals(wanted).withColumn("report_month", month_start("billdate")), "returns")
     write(hourly_sales_from(wanted).withColumn("report_month", month_start("billdate")), "hourly")
-    repeat = repeat_sales_from(visits_from(clean, attributes)).where(F.col("month").isin(repeat_months))
+    around = sorted({_add_months(m, k) for m in months for k in range(-lookback, lookback + 1)})
+    near = store.lines().where(F.col("billdate").between(F.lit(around[0]), F.lit(_month_bounds(around[-1])[1])))
+    near = near.where(month_start("billdate").isin(around))
+    repeat = repeat_sales_from(visits_from(near, attributes)).where(F.col("month").isin(repeat_months))
     months_with_rows = repeat.withColumn("report_month", F.col("month"))
     write(months_with_rows, "repeatcustomer")
 
@@ -200,15 +206,19 @@ def incremental_sales_load(spark: SparkSession, root: str, store_root: str | Non
 def incremental_report_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build monthly reports from all but the newest dump, then refresh only what the newest touches.
 
-    Returns the refreshed scorecard table (every month), which equals a full recompute.
+    A dump is a file of bill lines and one of bill headers; a late header refreshes its month
+    as a late line does. Returns the refreshed scorecard table (every month), which equals a full recompute.
     """
     out = out or run_folder(spark, "report_refresh")
     store = CleanLineStore(spark, f"{out}/store")
     raw = read_table(spark, root, "sales_detail")
     files = dump_files_in_order(raw)
+    abstract = read_table(spark, root, "sales_abstract")
+    is_new = F.coalesce(F.col("source_file").isin([name.replace("_Detail.csv", "_Abstract.csv") for name in files[-1:]]), F.lit(False))
     store.load(raw, files[:-1])
-    refresh_reports(spark, store, root, months_touched(store.lines()), f"{out}/reports")
+    refresh_reports(spark, store, clean_headers(abstract.where(~is_new)), root, months_touched(store.lines()), f"{out}/reports")
     newest = store.load(raw, files[-1:])
-    touched = months_touched(store.lines().where(F.col("source_file").isin(newest)))
-    refresh_reports(spark, store, root, touched, f"{out}/reports")
+    new_lines = store.lines().where(F.col("source_file").isin(newest))
+    touched = months_touched(new_lines.select("billdate").union(clean_headers(abstract.where(is_new)).select("billdate")))
+    refresh_reports(spark, store, clean_headers(abstract), root, touched, f"{out}/reports")
     return spark.read.parquet(f"{out}/reports/scorecard")

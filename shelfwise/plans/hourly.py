@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.codes import RETURN, SALE, bill_hour, hour_bucket, hour_bucket_labels
 from shelfwise.operators.relational import bounded_values
 from shelfwise.plans.sales import BILL_KEY, load_clean_lines
-from shelfwise.session import run_folder
+from shelfwise.session import materialize, run_folder
 from shelfwise.sources.sinks import store_report
 
 # Days from year 1 to 9999: there are no more dates.
@@ -26,29 +26,33 @@ def with_hour(lines: DataFrame) -> DataFrame:
     return lines.withColumn("hour", bill_hour("billtime")).withColumn("cat", hour_bucket("hour"))
 
 
-def hourly_cells(lines: DataFrame) -> DataFrame:
-    """Distinct bills and amount per (store, date, bucket) over lines with a readable time."""
-    timed = with_hour(lines.where(F.col("billseries").isin(SALE, RETURN))).where(F.col("cat").isNotNull())
-    return timed.groupBy("alternatestorecode", "billdate", "cat").agg(
+def _all_cells(lines: DataFrame) -> DataFrame:
+    """``hourly_cells``, and lines without a readable time under a null bucket."""
+    return with_hour(lines.where(F.col("billseries").isin(SALE, RETURN))).groupBy("alternatestorecode", "billdate", "cat").agg(
         F.count_distinct("billnumber").alias("billnumber"),
         F.sum("amount").cast("decimal(18,2)").alias("amount"),
     )
 
 
-def hourly_grid(lines: DataFrame) -> DataFrame:
-    """Every store x date x bucket, stores and dates as found in the lines."""
-    lines = lines.where(F.col("billseries").isin(SALE, RETURN))
-    dates = bounded_values(lines.select("billdate").distinct(), "billdate", CALENDAR_DAYS)
+def hourly_cells(lines: DataFrame) -> DataFrame:
+    """Distinct bills and amount per (store, date, bucket) over lines with a readable time."""
+    return _all_cells(lines).where(F.col("cat").isNotNull())
+
+
+def hourly_grid(cells: DataFrame) -> DataFrame:
+    """Every store x date x bucket, stores and dates as found in ``cells``."""
+    dates = bounded_values(cells.select("billdate").distinct(), "billdate", CALENDAR_DAYS)
     labels = F.array(*[F.lit(label) for label in hour_bucket_labels()])
-    days = lines.select("alternatestorecode").distinct().select("alternatestorecode", F.explode(dates).alias("billdate"))
+    days = cells.select("alternatestorecode").distinct().select("alternatestorecode", F.explode(dates).alias("billdate"))
     return days.select("alternatestorecode", "billdate", F.explode(labels).alias("cat"))
 
 
 def hourly_sales_from(lines: DataFrame, dense: bool = True) -> DataFrame:
-    cells = hourly_cells(lines)
     if not dense:
-        return cells
-    return hourly_grid(lines).join(cells, on=["alternatestorecode", "billdate", "cat"], how="left").select(
+        return hourly_cells(lines)
+    # Stores, dates and cells all come from one stored aggregate, so the lines are read once.
+    cells = materialize(_all_cells(lines))
+    return hourly_grid(cells).join(cells, on=["alternatestorecode", "billdate", "cat"], how="left").select(
         "alternatestorecode",
         "billdate",
         "cat",

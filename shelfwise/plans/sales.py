@@ -132,9 +132,13 @@ def return_lines(clean: DataFrame) -> DataFrame:
 
 
 def write_clean_lines(clean: DataFrame, path: str) -> None:
-    """Store clean lines partitioned by bill month; reports then prune by month."""
+    """Store clean lines partitioned by bill month; reports then prune by month.
+
+    Rows are rebalanced by month first, or each task would write a small file for every month.
+    """
     (
         clean.withColumn("bill_month", month_start("billdate"))
+        .hint("rebalance", "bill_month")
         .write.mode("errorifexists")
         .partitionBy("bill_month")
         .parquet(path)

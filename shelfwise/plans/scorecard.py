@@ -128,37 +128,12 @@ def with_new_customer_flag(lines: DataFrame, headers: DataFrame, rules: Scorecar
     return lines.join(flags, on=BILL_KEY, how="left").withColumn("is_new", F.coalesce(F.col("is_new"), F.lit(False)))
 
 
-def with_chronic_cohort(lines: DataFrame, rules: ScorecardRules = DEFAULT_RULES, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``in_cohort``: the customer has a NEW line of a chronic product anywhere in the period.
-
-    ``scope`` names columns that separate periods computed together (for example a
-    report month), so each period keeps its own cohort.
-    """
-    keys = [*scope, "customercode"]
-    cohort = lines.where(F.col("is_new") & (F.col("therapy") == rules.chronic_label)).select(*keys)
-    return flag_members(lines, cohort, keys, "in_cohort")
-
-
 def with_minmax_flag(lines: DataFrame, minmax: DataFrame) -> DataFrame:
     """Add ``on_minmax``: the store stocks the product by rule (a list row with minstock > 0)."""
     listed = minmax.where(F.col("minstock") > 0).select("storecode", "productcode")
     return flag_members(lines, listed, ["storecode", "productcode"], "on_minmax")
 
 
-def new_customer_columns() -> dict[str, Column]:
-    """Line-level new-customer measures of the scorecard."""
-    new = F.col("is_new")
-    cust = F.col("customercode").isNotNull()
-    cohort = F.col("in_cohort")
-    return {
-        "newcustsale": F.when(new, F.col("amount")),
-        "newcustgenericsale": F.when(new & cust & F.col("is_generic"), F.col("amount")),
-        "newchroniccustsale": F.when(new & cohort, F.col("amount")),
-        "newacutecustsale": F.when(new & cust & ~cohort & (F.col("therapy") == DEFAULT_RULES.acute_label), F.col("amount")),
-        "newchronicgenrccustsale": F.when(new & cohort & F.col("is_generic"), F.col("amount")),
-    }
-
-
 # -- table builders -----------------------------------------------------------------------
 
 
@@ -222,19 +197,15 @@ def category_totals(lines: DataFrame, attributes: DataFrame, rules: ScorecardRul
 
 
 def chronic_split_totals(lines: DataFrame, headers: DataFrame, attributes: DataFrame, rules: ScorecardRules = DEFAULT_RULES) -> DataFrame:
-    enriched = with_category_measures(with_offer_measures(with_product_attributes(lines, attributes), rules), rules)
-    flagged = with_chronic_cohort(with_new_customer_flag(enriched, headers, rules), rules)
-    new, cohort, cust = F.col("is_new"), F.col("in_cohort"), F.col("customercode").isNotNull()
-    chronic = new & cohort
-    acute = new & cust & ~cohort & (F.col("therapy") == rules.acute_label)
-    chronic_gen = chronic & F.col("is_generic")
-    return flagged.groupBy(*USER_KEY).agg(
-        F.count_distinct(F.when(chronic, F.col("customercode"))).alias("newchroniccust"),
-        _sum(F.when(chronic, F.col("amount")), MONEY).alias("newchroniccustsale"),
-        F.count_distinct(F.when(acute, F.col("customercode"))).alias("newacutecust"),
-        _sum(F.when(acute, F.col("amount")), MONEY).alias("newacutecustsale"),
-        F.count_distinct(F.when(chronic_gen, F.col("customercode"))).alias("newchronicgenrccust"),
-        _sum(F.when(chronic_gen, F.col("amount")), MONEY).alias("newchronicgenrccustsale"),
+    sums = bill_sums(lines, headers, attributes, None, rules).select(*USER_KEY, "customercode", *COHORT_INPUTS)
+    bills = with_cohort_measures(materialize(sums))
+    return bills.groupBy(*USER_KEY).agg(
+        _customers_when("f_chronic").alias("newchroniccust"),
+        _sum(F.col("newchroniccustsale"), MONEY).alias("newchroniccustsale"),
+        _customers_when("f_acute").alias("newacutecust"),
+        _sum(F.col("newacutecustsale"), MONEY).alias("newacutecustsale"),
+        _customers_when("f_chronic_generic").alias("newchronicgenrccust"),
+        _sum(F.col("newchronicgenrccustsale"), MONEY).alias("newchronicgenrccustsale"),
     )
 
 
@@ -316,7 +287,11 @@ def _sum_type(name: str) -> str:
     return MONEY
 
 
-def bill_measures(
+# Columns of the bill rows from which the chronic and acute measures follow.
+COHORT_INPUTS = ["newcustsale", "newcustgenericsale", "newacutesale", "f_new", "f_new_generic", "f_new_acute", "f_new_chronic"]
+
+
+def bill_sums(
     lines: DataFrame,
     headers: DataFrame,
     attributes: DataFrame,
@@ -324,56 +299,76 @@ def bill_measures(
     rules: ScorecardRules = DEFAULT_RULES,
     cohort_scope: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every scorecard measure pre-aggregated to (user key, bill, customer).
+    """The scorecard lines reduced to one row per (user key, bill, customer).
 
     The six distinct counts of the scorecard would make Spark expand every line six-fold;
-    reducing lines to one row per (user key, bill, customer) with sums and "any line
-    qualifies" flags first leaves the distinct counts far fewer rows. The pooled
-    stocking-list and multivitamin sums and the bill values come from the same rows.
+    sums and "any line qualifies" flags per bill leave the distinct counts far fewer rows.
     """
     enriched = with_category_measures(with_offer_measures(with_product_attributes(lines, attributes), rules), rules)
-    flagged = with_chronic_cohort(with_new_customer_flag(enriched, headers, rules), rules, cohort_scope)
+    flagged = with_new_customer_flag(enriched, headers, rules)
     if minmax is not None:
         flagged = with_minmax_flag(flagged, minmax)
-    carry = F.col("is_carry_bag")
+    carry, new = F.col("is_carry_bag"), F.col("is_new")
+    identified = new & F.col("customercode").isNotNull()
+    flags = {
+        "f_new": new,
+        "f_new_generic": identified & F.col("is_generic"),
+        "f_new_acute": identified & (F.col("therapy") == rules.acute_label),
+        "f_new_chronic": identified & (F.col("therapy") == rules.chronic_label),
+    }
     measures = {
         **{name: F.col(name) for name in ["amount", "quantity", "offersale", "offerqty"]},
         **{f"{c}{m}": F.col(f"{c}{m}") for c in CATEGORIES for m in ("sale", "qty")},
         "carrbsale": F.when(carry, F.col("amount")),
         "carrbqty": F.when(carry, F.col("rawquantity")),
-        **new_customer_columns(),
+        "newcustsale": F.when(new, F.col("amount")),
+        "newcustgenericsale": F.when(flags["f_new_generic"], F.col("amount")),
+        "newacutesale": F.when(flags["f_new_acute"], F.col("amount")),
         "mvsale": F.when(F.col("is_multivitamin"), F.col("amount")),
         "mvqty": F.when(F.col("is_multivitamin"), F.col("qty")),
     }
     if minmax is not None:
         measures["nonminmaxsale"] = F.when(~F.col("on_minmax"), F.col("amount"))
-    new, cohort, cust = F.col("is_new"), F.col("in_cohort"), F.col("customercode").isNotNull()
-    flags = {
-        "f_new": new,
-        "f_new_generic": new & cust & F.col("is_generic"),
-        "f_chronic": new & cohort,
-        "f_acute": new & cust & ~cohort & (F.col("therapy") == rules.acute_label),
-        "f_chronic_generic": new & cohort & F.col("is_generic"),
-    }
-    return flagged.groupBy(*USER_KEY, "billnumber", "customercode").agg(
+    return flagged.groupBy(*cohort_scope, *USER_KEY, "billnumber", "customercode").agg(
         *[F.sum(expr).alias(name) for name, expr in measures.items()],
         *[F.max(expr).alias(name) for name, expr in flags.items()],
     )
 
 
-def users_from_bills(per_bill: DataFrame) -> DataFrame:
-    """The 23 sums and 6 distinct counts per user key from pre-aggregated bill rows."""
+def with_cohort_measures(bills: DataFrame, cohort_scope: tuple[str, ...] = ()) -> DataFrame:
+    """Add the measures of new chronic and acute customers to rows of ``bill_sums``.
+
+    A customer with a NEW line of a chronic product anywhere in the period is chronic on all
+    bills. ``cohort_scope`` names columns that separate periods computed together (for example
+    a report month), so each keeps its own cohort. ``bills`` is read twice, so it should be stored.
+    """
+    flagged = flag_members(bills, bills.where(F.col("f_new_chronic")), [*cohort_scope, "customercode"], "in_cohort")
+    cohort = F.col("in_cohort")
+    return flagged.withColumns(
+        {
+            "newchroniccustsale": F.when(cohort, F.col("newcustsale")),
+            "newacutecustsale": F.when(~cohort, F.col("newacutesale")),
+            "newchronicgenrccustsale": F.when(cohort, F.col("newcustgenericsale")),
+            "f_chronic": cohort & F.col("f_new"),
+            "f_acute": ~cohort & F.col("f_new_acute"),
+            "f_chronic_generic": cohort & F.col("f_new_generic"),
+        }
+    )
 
-    def distinct_when(flag: str, col: str) -> Column:
-        return F.count_distinct(F.when(F.col(flag), F.col(col)))
 
+def _customers_when(flag: str) -> Column:
+    return F.count_distinct(F.when(F.col(flag), F.col("customercode")))
+
+
+def users_from_bills(per_bill: DataFrame) -> DataFrame:
+    """The 23 sums and 6 distinct counts per user key from rows of ``with_cohort_measures``."""
     return per_bill.groupBy(*USER_KEY).agg(
         F.count_distinct("billnumber").alias("billnumber"),
-        distinct_when("f_new", "billnumber").alias("newcustbill"),
-        distinct_when("f_new_generic", "customercode").alias("newcustgnrccat"),
-        distinct_when("f_chronic", "customercode").alias("newchroniccust"),
-        distinct_when("f_acute", "customercode").alias("newacutecust"),
-        distinct_when("f_chronic_generic", "customercode").alias("newchronicgenrccust"),
+        F.count_distinct(F.when(F.col("f_new"), F.col("billnumber"))).alias("newcustbill"),
+        _customers_when("f_new_generic").alias("newcustgnrccat"),
+        _customers_when("f_chronic").alias("newchroniccust"),
+        _customers_when("f_acute").alias("newacutecust"),
+        _customers_when("f_chronic_generic").alias("newchronicgenrccust"),
         *[_sum(F.col(name), _sum_type(name)).alias(name) for name in USER_SALES_SUMS],
     )
 
@@ -386,7 +381,8 @@ def user_sales_table(
     cohort_scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """23 sums and 6 distinct counts per (billdate, alternatestorecode, storecode, username)."""
-    return users_from_bills(bill_measures(lines, headers, attributes, None, rules, cohort_scope))
+    bills = materialize(bill_sums(lines, headers, attributes, None, rules, cohort_scope))
+    return users_from_bills(with_cohort_measures(bills, cohort_scope))
 
 
 def scorecard_table(
@@ -404,8 +400,8 @@ def scorecard_table(
     on every store code that shares an alternate code, as the chain's scorecard has always
     reported them.
     """
-    per_bill = materialize(bill_measures(lines, headers, attributes, minmax, rules, cohort_scope))
-    users = users_from_bills(per_bill)
+    per_bill = materialize(bill_sums(lines, headers, attributes, minmax, rules, cohort_scope))
+    users = users_from_bills(with_cohort_measures(per_bill, cohort_scope))
     pooled = per_bill.groupBy(*POOLED_KEY).agg(
         _sum(F.col("nonminmaxsale"), MONEY).alias("nonminmaxsale"),
         _sum(F.col("mvsale"), MONEY).alias("mvsale"),
@@ -435,7 +431,7 @@ def scorecard_table(
 
 
 def period_totals_from(per_bill: DataFrame, rules: ScorecardRules = DEFAULT_RULES) -> DataFrame:
-    """One scorecard row per store and salesperson for everything in ``per_bill``, see ``bill_measures``.
+    """One scorecard row per store and salesperson for everything in ``per_bill``, see ``with_cohort_measures``.
 
     Daily counts can't be added up, as a customer may come on several days, so bills and
     customers are counted over the whole period. Rows are first reduced to one per bill and
@@ -531,13 +527,13 @@ def sales_scorecard(spark: SparkSession, root: str, period: Period = DEFAULT_PER
 
 def scorecard_period_totals(spark: SparkSession, root: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The scorecard of a whole period: one row per store and salesperson."""
-    per_bill = bill_measures(
+    bills = bill_sums(
         _lines(spark, root, period),
         load_clean_headers(spark, root),
         load_product_attributes(spark, root),
         read_table(spark, root, "allminmax"),
     )
-    return period_totals_from(per_bill)
+    return period_totals_from(with_cohort_measures(materialize(bills)))
 
 
 def returns_totals(clean: DataFrame) -> DataFrame:

@@ -11,16 +11,21 @@ from shelfwise.config import Period
 from shelfwise.plans import documents, vouchers
 from shelfwise.plans.layouts import LAYOUTS
 from shelfwise.plans.sales import load_clean_headers, load_clean_lines, load_product_attributes
-from shelfwise.plans.scorecard import scorecard_lines, with_chronic_cohort, with_new_customer_flag, with_product_attributes
+from shelfwise.plans.scorecard import bill_sums, scorecard_lines, with_cohort_measures, with_new_customer_flag, with_product_attributes
 from shelfwise.sources.tables import read_table
 
 
 def test_enrichment_keeps_rows_and_amount(spark, odd):
     lines = scorecard_lines(load_clean_lines(spark, odd), Period(dt.date(2022, 1, 1), dt.date(2023, 12, 31)))
-    enriched = with_chronic_cohort(with_new_customer_flag(with_product_attributes(lines, load_product_attributes(spark, odd)), load_clean_headers(spark, odd)))
+    attributes, headers = load_product_attributes(spark, odd), load_clean_headers(spark, odd)
+    enriched = with_new_customer_flag(with_product_attributes(lines, attributes), headers)
     before = lines.agg(F.count(F.lit(1)), F.sum("amount")).first()
     after = enriched.agg(F.count(F.lit(1)), F.sum("amount")).first()
     assert tuple(before) == tuple(after)
+    bills = bill_sums(lines, headers, attributes)
+    marked = with_cohort_measures(bills)
+    assert marked.count() == bills.count()
+    assert marked.agg(F.sum("amount")).first()[0] == before[1]
 
 
 def test_every_header_is_emitted_once_or_rejected(spark, odd):
