@@ -24,8 +24,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of nearly equal texts."""
-    return near_copies.drop_near_copies(docs)
+    """One document of each group of texts linked by at least 80 % common shingles."""
+    return near_copies.drop_near_copies(docs, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -24,9 +24,9 @@ from shelfwise.llm.components import connected_components, deal_pairs, least_lin
 from shelfwise.llm.storage import documents, keep_only, stored, worker_state
 from shelfwise.llm.words import byte_tables, mix, pieces, shingle_sets
 
-# 36 bands of 7 values: two sets that share 85 % of their shingles miss each other in all
-# bands once in a million times; sets that share 10 % meet once in 300,000 times.
-BANDS, BAND_ROWS = 36, 7
+# 42 bands of 6 values: two sets that share 80 % of their shingles miss each other in all
+# bands once in 350,000 times; sets that share 10 % meet once in 24,000 times.
+BANDS, BAND_ROWS = 42, 6
 SLOTS = BANDS * BAND_ROWS
 # Documents that are compared with each other in one task.
 BLOCK = 192

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from invented_texts import prose
 from shelfwise.llm import exact_copies, near_copies, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -88,6 +90,15 @@ def test_dropping_copies_keeps_columns(odd_docs, unkeyed_docs):
     assert near_copies.drop_near_copies(unkeyed_docs).where("doc_id is null").count() == 2
 
 
+def test_corpus_keeps_one_of_documents_that_share_80_percent(spark):
+    words_of = prose(7, 110).split()
+    changed = [*words_of[:30], "other", *words_of[31:70], "again", *words_of[71:]]
+    texts = {1: " ".join(words_of), 2: " ".join(changed)}
+    assert len({group[2] for group in groups_of(texts, 80).values()}) == 1 < len({group[2] for group in groups_of(texts, 85).values()})
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()] == [1]
+
+
 def test_word_hashes_do_not_depend_on_steps(monkeypatch):
     texts = pa.array(["Alpha beta", None, "", "  gamma\talpha ", "x" * 5000 + " beta", "ALPHA"])
     whole, counts = words.word_hashes(texts, words.byte_tables())
