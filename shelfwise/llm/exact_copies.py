@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import documents, keep_only, stored
+from shelfwise.llm.storage import documents, keep_rows, keyed_rows, row_texts, stored
 
 BLOCK_BYTES = 4096
 
@@ -99,8 +99,12 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, meeting_key=_m
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept."""
-    return keep_only(docs, exact_copies(docs).where("kept"))
+    """``docs`` with one row of each group of equal texts, the one with the largest ``doc_id``, all columns kept."""
+    keyed = keyed_rows(docs)
+    groups = exact_copies(row_texts(keyed)).select(F.col("doc_id").alias("_row"), "keep_id")
+    # A null id is the smallest.
+    last = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("keep_id").agg(F.max(F.struct("doc_id", "_row")).alias("last"))
+    return keep_rows(keyed, last.select("last._row"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components, deal_pairs, least_linked
-from shelfwise.llm.storage import documents, keep_only, stored, worker_state
+from shelfwise.llm.storage import documents, keep_rows, keyed_rows, row_texts, stored, worker_state
 from shelfwise.llm.words import byte_tables, mix, pieces, shingle_sets
 
 # 42 bands of 6 values: two sets that share 80 % of their shingles miss each other in all
@@ -196,8 +196,11 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """``docs`` with one row of each group of near copies, all columns kept."""
-    return keep_only(docs, near_copies(docs, percent).where("kept"))
+    """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``, all columns kept."""
+    keyed = keyed_rows(docs)
+    groups = near_copies(row_texts(keyed), percent).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    return keep_rows(keyed, keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"))
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import documents, held_out, keep_only, stored, worker_state
+from shelfwise.llm.storage import documents, held_out, keep_rows, keyed_rows, row_texts, stored, worker_state
 from shelfwise.llm.words import byte_tables, pieces, text_bytes, word_hashes
 
 FOLDS, FOLD = 3, 1
@@ -137,7 +137,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose predicted quality is 0, all columns kept."""
-    return keep_only(docs, score_quality(docs, labels).where("predicted = 1"))
+    keyed = keyed_rows(docs)
+    known = keyed.select("_row", "doc_id").join(labels.select("doc_id", "quality"), "doc_id").select(F.col("_row").alias("doc_id"), "quality")
+    return keep_rows(keyed, score_quality(row_texts(keyed), known).where("predicted = 1").select(F.col("doc_id").alias("_row")))
 
 
 def training_labels(spark: SparkSession, tables: str, folds: int = FOLDS, fold: int = FOLD) -> DataFrame:

@@ -32,10 +32,22 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def keep_only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept_ids``; a null id matches a null id."""
-    ids = kept_ids.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` in which each row has a number of its own, ``_row``.
+
+    Decisions about rows refer to it, as a ``doc_id`` may be null or repeated.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_rows")
+
+
+def row_texts(keyed: DataFrame) -> DataFrame:
+    """(doc_id, text) of ``keyed_rows`` with the row's number as its id."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def keep_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``keyed_rows`` whose number is in ``kept`` (_row), as they were."""
+    return keyed.join(kept, "_row", "left_semi").drop("_row")
 
 
 def worker_state(key: Any, make: Callable[[], Any]) -> Any:

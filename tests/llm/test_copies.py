@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from invented_texts import prose
-from shelfwise.llm import exact_copies, near_copies, words
+from shelfwise.llm import exact_copies, near_copies, quality, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -99,6 +99,23 @@ def test_corpus_keeps_one_of_documents_that_share_80_percent(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()] == [1]
 
 
+@pytest.mark.parametrize("job", [exact_copies.drop_exact_copies, near_copies.drop_near_copies])
+def test_repeated_rows_and_rows_without_an_id_are_dropped_one_by_one(spark, job):
+    rows = [(5, "twice"), (5, "twice"), (None, "no id"), (None, "no id"), (None, "own text"), (None, "twice"), (5, "other text")]
+    found = job(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(5, "twice"), (None, "no id"), (None, "own text"), (5, "other text")]))
+
+
+def test_poor_rows_go_whatever_their_id(spark):
+    # Made-up junk against made-up prose.
+    junk = ["".join(random.Random(i).choices("#$%0123456789|", k=300)) for i in range(40)]
+    good = [prose(i, 60 + i) for i in range(40)]
+    docs = [*enumerate(good[:36]), *enumerate(junk[:36], 100), *((None, t) for t in good[36:] + junk[36:]), (3, junk[0])]
+    labels = spark.createDataFrame([(i, 1) for i in range(4, 36)] + [(i, 0) for i in range(100, 136)], "doc_id long, quality int")
+    found = quality.drop_poor(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert sorted(r.text for r in found.collect()) == sorted(good)
+
+
 def test_word_hashes_do_not_depend_on_steps(monkeypatch):
     texts = pa.array(["Alpha beta", None, "", "  gamma\talpha ", "x" * 5000 + " beta", "ALPHA"])
     whole, counts = words.word_hashes(texts, words.byte_tables())
