@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import run_folder
@@ -60,3 +60,21 @@ def worker_state(key: Any, make: Callable[[], Any]) -> Any:
     if key not in held:
         held[key] = make()
     return held[key]
+
+
+def bounded_blocks(rows: DataFrame, most: int, weight: str | None = None) -> Iterator[list[Row]]:
+    """The rows of a stored table in lists of bounded size, to send to all tasks one list at a time.
+
+    A list ends at ``most`` rows or, with the name of a column of sizes, when these add up to
+    ``most``. Rows come one partition at a time, so the whole table is never held at once.
+    """
+    block, held = [], 0
+    for row in rows.toLocalIterator():
+        size = 1 if weight is None else row[weight]
+        if block and held + size > most:
+            yield block
+            block, held = [], 0
+        block.append(row)
+        held += size
+    if block:
+        yield block
