@@ -7,7 +7,7 @@
    information: 1 if the term occurs only with the entity, 0 if they are independent.
 3. Terms above a first threshold are generalised, above a second one removed, wherever they occur.
    A term counts only if it is seen with the entity in several different surroundings, so that
-   a copied text alone never makes its words revealing.
+   copies and near copies of a text don't make its words revealing.
 
 Terms are counted and searched in blocks of bounded size, each in one pass over the texts; words
 of the corpus are never shuffled.
@@ -31,7 +31,8 @@ from shelfwise.llm.words import byte_tables, pieces, word_hashes
 KINDS = ("email", "ip", "card", "phone", "term")
 # Words on each side of an entity that are counted with it.
 AROUND = 8
-# Different surroundings in which a term must meet an entity.
+# Different surroundings in which a term must meet an entity: the inverse chance that two of their
+# meetings lie in the same ones.
 SURROUNDINGS = 3
 # Shares of an entity's information from which a term is generalised and removed.
 GENERALISED, REMOVED = 0.9, 0.97
@@ -97,28 +98,27 @@ def terms_outside(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[in
 
 
 def meetings(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Each protected entity of a text with each term near it, once, and a number for the surroundings.
+    """Each protected entity of a text with each term near it, once, and the longest other term there.
 
-    An empty term stands for the entity itself.
+    The longest term stands for the surroundings, as near copies mostly share it and other texts
+    don't. An empty term stands for the entity itself.
     """
-    import hashlib
-
     places = terms_outside(text, spans) if spans else []
     starts = [start for start, _ in places]
-    found: dict[tuple[str, str], int] = {}
+    found: dict[tuple[str, str], str] = {}
     for start, kind, end in spans:
         value = text[start:end].lower() if kind < 2 else re.sub("[^0-9]", "", text[start:end])
         at = bisect_left(starts, start)
         terms = [text[a:b].translate(_LOWER) for a, b in places[max(0, at - AROUND) : at + AROUND]]
-        around = int.from_bytes(hashlib.blake2b(" ".join(terms).encode(), digest_size=8).digest(), "little", signed=True)
+        longest, second = (*sorted(set(terms), key=lambda t: (-len(t), t)), "", "")[:2]
         for term in ("", *terms):
-            found.setdefault((f"{KINDS[kind]} {value}", term), around)
+            found.setdefault((f"{KINDS[kind]} {value}", term), second if term == longest else longest)
     return [{"entity": entity, "term": term, "around": around} for (entity, term), around in found.items()]
 
 
 def _detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    met = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.int64())]))
+    met = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
     for batch in batches:
         spans, near = [], []
         for text in batch.column(2).to_pylist():
@@ -178,7 +178,9 @@ def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     ``found`` holds the entities and terms that meet in each of ``texts``.
     """
     met = found.select(F.explode("met").alias("m")).select("m.*").groupBy("entity", "term", "around").agg(F.count("*").alias("n"))
-    met = stored(met.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("surroundings")), "entity_terms")
+    n = F.col("n").cast("double")
+    surroundings = F.sum(n) * F.sum(n) / F.sum(n * n)
+    met = stored(met.groupBy("entity", "term").agg(F.sum("n").alias("both"), surroundings.alias("surroundings")), "entity_terms")
     pairs = met.where((F.col("term") != "") & (F.col("surroundings") >= SURROUNDINGS))
     candidates = stored(pairs.select("term").distinct(), "candidate_terms")
     holders = texts.sparkSession.createDataFrame([], "term string, holders long")
@@ -198,7 +200,7 @@ def _found(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select("doc_id", F.unhex(F.md5(text.cast("binary"))).alias("digest"), text.alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    met = "array<struct<entity string, term string, around long>>"
+    met = "array<struct<entity string, term string, around string>>"
     found = stored(texts.mapInArrow(_detect, f"doc_id {kind}, digest binary, spans {_SPAN}, met {met}"), "personal_data")
     shape = "digest binary, terms array<struct<start int, kind int, end int, share double>>"
     marked = docs.sparkSession.createDataFrame([], shape)

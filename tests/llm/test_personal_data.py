@@ -67,7 +67,7 @@ def test_long_runs():
 
 @pytest.fixture
 def corpus() -> dict[int, str | None]:
-    """A nickname that only occurs near one address, a common name near it as well, and copies of a single letter."""
+    """A nickname that only occurs near one address, a common name near it as well, and near copies of a single letter."""
     rng = random.Random(2)
     texts = {i: prose(i, 80) for i in range(300)}
     for i in range(0, 40, 4):
@@ -76,8 +76,11 @@ def corpus() -> dict[int, str | None]:
         texts[i] = " ".join([*words[:at], "Zorblatt", "Anna", "wrote@home.example.org", *words[at:]])
     for i in range(100, 200):
         texts[i] += " Anna"
-    letter = prose(999, 20) + " only here Quixwell alone@home.example.org " + prose(998, 20)
-    return texts | {i: letter for i in range(400, 420)} | {500: "the word zorblatt by itself", 501: None, 502: ""}
+    before, after = prose(999, 20).split(), prose(998, 20).split()
+    for i in range(400, 440):
+        after[i % 7] = f"w{i}"
+        texts[i] = " ".join([*before, "Quixwell alone@home.example.org", *after])
+    return texts | {500: "the word zorblatt by itself", 501: None, 502: ""}
 
 
 def test_revealing_terms(spark, corpus):
