@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import tempfile
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +38,34 @@ def test_dump_records_are_bound_by_name_and_checked(spark):
     assert [r.reason for r in bad] == ["bad_date", "bad_amount", "bad_quantity", "missing_productcode", "missing_amount"]
 
 
+HEADERS = [
+    "Report", "", '"two', 'lines"', "", "", "StoreName,AlternateStoreCode,StoreCode,BillDate,BillSeries,BillNumber,CustomerCode,New Customer Type,Amount",
+    '"Old', 'Town",HO,101.0,1/5/2023,SC,B1,9,NEW,10.5', '"Old', 'Town",HO,101,1/5/2023,SC,B1,9,OLD,10.5', "X,1,101,1/5/2023,SR,B1,9,NEW,10.5",
+    "X,1,101,1/5/2023,SC,B1,9,NEW,0", "X,1,101,1/5/2023,SC,B1,z,NEW,1", ",1,101,1/5/2023,SC,B1,9,NEW,1", "X,1,101,,SC,B1,9,NEW,1", "",
+]
+
+
+@pytest.mark.parametrize("split_size", [100, 1 << 27])
+def test_files_are_taken_in_whatever_their_splits(spark, split_size):
+    folder = tempfile.mkdtemp(prefix="shelfwise-dumps-")
+    for name, lines in {"salesdetailmonthly_a.csv": RECORDS, "salesabstractmonthly_a.csv": HEADERS, "salesdetailmonthly_none.csv": RECORDS[:6], "notes.csv": ["x"]}.items():
+        Path(folder, name).write_text("".join(f"{line}\n" for line in lines))
+    out = run_folder(spark, "intake_test")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_size))
+    try:
+        found = dumps.take_in_dumps(spark, folder, out).orderBy("file_name").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in found] == [
+        ("salesabstractmonthly_a.csv", "abstract", 8, 2, 6, Decimal("21.00")), ("salesdetailmonthly_a.csv", "detail", 7, 2, 5, Decimal("21.00")),
+        ("salesdetailmonthly_none.csv", "detail", 0, 0, 0, Decimal("0.00")),
+    ]
+    kept = spark.read.parquet(f"{out}/headers").orderBy("row_pos").collect()
+    assert [(r.storename, r.storecode, r.new_customer_type) for r in kept] == [("Old\nTown", 101, "NEW"), ("Old\nTown", 101, "OLD")]
+    reasons = [r.reason for r in spark.read.parquet(f"{out}/quarantine").where("file_name like '%abstract%'").orderBy("row_pos").collect()]
+    assert reasons == ["other_series", "no_amount", "bad_customercode", "missing_store", "bad_date", "missing_store"]
+
+
 @pytest.mark.parametrize("folder", ["odd", "medium"])
 @pytest.mark.parametrize("job", [scorecard.scorecard_period_totals, movement.stock_movement_report])
 def test_reports_match_sql(spark, request, folder, job):
