@@ -227,9 +227,9 @@ def test_delivery_records_every_response(spark):
     )
     answers = {0: 201, 1: 400, 2: 200}
 
-    def send(doc_type, payload, key):
+    def send(request):
         # A made-up service: answers by document number.
-        return answers[json.loads(payload)["n"]], "{}"
+        return answers[json.loads(request.payload)["n"]], "{}"
 
     got = {r.document_number: (r.status, r.ok) for r in delivery.deliver(docs, send, partitions=2).collect()}
     assert got == {"S-0": (201, True), "S-1": (400, False), "S-2": (200, True)}

@@ -80,9 +80,9 @@ def test_second_delivery_sends_only_failures(spark):
     log = spark.createDataFrame([("bills", "a", 201)], "doc_type string, document_number string, status int")
     results = f"{run_folder(spark, 'delivery_test')}/results"
 
-    delivery.deliver_pending(spark, docs, log, lambda kind, body, key: (500, "made up"), results).collect()
-    delivery.deliver_pending(spark, docs.where("document_number <> 'c'"), log, lambda kind, body, key: (201, ""), results).collect()
-    found = delivery.deliver_pending(spark, docs, log, lambda kind, body, key: (201, ""), results).collect()
+    delivery.deliver_pending(spark, docs, log, lambda request: (500, "made up"), results).collect()
+    delivery.deliver_pending(spark, docs.where("document_number <> 'c'"), log, lambda request: (201, ""), results).collect()
+    found = delivery.deliver_pending(spark, docs, log, lambda request: (201, ""), results).collect()
     assert sorted((r.document_number, r.status) for r in found) == [("b", 201), ("b", 500), ("c", 201), ("c", 500)]
 
 
