@@ -2,8 +2,8 @@
 
 * ``run_daily_reports`` builds the scorecard, returns, repeat-customer and hourly tables
   from one day's month-to-date dumps (plus three earlier months of history for repeats)
-  and files each under the previous day's year and month; a rerun replaces only that
-  month's partition.
+  and files them under the previous day's year and month; a rerun replaces only that
+  month's reports, all at once.
 * ``CleanLineStore`` loads dump files one at a time into a clean table partitioned by
   source file, with a quarantine beside it and a ledger of loaded files. A stop at any
   point is safe: a file's partition is replaced before the ledger records it, so a file
@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import Period
 from shelfwise.functions.dates import dump_file_month, month_start
-from shelfwise.plans.customers import repeat_sales_from, visits_from
+from shelfwise.plans.customers import VISIT_COLUMNS, repeat_sales_from, visits_from
 from shelfwise.plans.hourly import hourly_sales_from
+from shelfwise.plans.monthly import MonthlyReports, report_tables
 from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, clean_headers, clean_lines, dump_file_names, load_product_attributes, rejected_lines
 from shelfwise.plans.scorecard import returns_totals, scorecard_lines, scorecard_table
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import previous_day_period, replace_partition, write_period_partitioned
+from shelfwise.sources.sinks import previous_day_period, replace_partition
 from shelfwise.sources.tables import read_if_exists, read_table
 
-REPORTS = ("scorecard", "returns", "repeatcustomer", "hourly")
-
 
 def _month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
     first = dt.date(month.year, month.month, 1)
@@ -38,43 +37,24 @@ def _month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
     return first, nxt - dt.timedelta(days=1)
 
 
-def daily_report_tables(
-    spark: SparkSession, root: str, run_date: dt.date
-) -> dict[str, DataFrame]:
-    """The four report tables for the month of the day before ``run_date``."""
+def run_daily_reports(spark: SparkSession, root: str, run_date: dt.date, out: str) -> DataFrame:
+    """Make the day's four reports the current ones of their month under ``out``; return (report, year, month, rows)."""
     year, month = previous_day_period(run_date)
     month_first = dt.date(year, month, 1)
-    names = dump_file_names(month_first, months_back=3)
-    detail = read_table(spark, root, "sales_detail").where(F.col("source_file").isin([n for n, _ in names]))
-    current_file = names[0][0]
-    abstract_file = current_file.replace("_Detail.csv", "_Abstract.csv")
-    abstract = read_table(spark, root, "sales_abstract").where(F.col("source_file") == abstract_file)
-    clean = clean_lines(detail)
-    today = clean.where(F.col("source_file") == current_file)
-    attributes = load_product_attributes(spark, root)
+    (current_file, _), *before = dump_file_names(month_first, months_back=3)
+    detail = read_table(spark, root, "sales_detail")
+    # The month is cleaned once, with all columns; of earlier months only visits are read.
+    today = f"{run_folder(spark, 'month_to_date')}/lines"
+    clean_lines(detail.where(F.col("source_file") == current_file)).write.parquet(today)
+    earlier = clean_lines(detail.where(F.col("source_file").isin([name for name, _ in before])), VISIT_COLUMNS).select(VISIT_COLUMNS)
+    headers = clean_headers(read_table(spark, root, "sales_abstract").where(F.col("source_file") == current_file.replace("_Detail.csv", "_Abstract.csv")))
+    attributes, minmax = load_product_attributes(spark, root), read_table(spark, root, "allminmax")
+    store = MonthlyReports(spark, out)
     period = Period(month_first, run_date - dt.timedelta(days=1))
-    return {
-        "scorecard": scorecard_table(
-            scorecard_lines(today, period), clean_headers(abstract), attributes, read_table(spark, root, "allminmax")
-        ),
-        "returns": returns_totals(today),
-        "repeatcustomer": repeat_sales_from(visits_from(clean, attributes)).where(F.col("month") == F.lit(month_first)),
-        "hourly": hourly_sales_from(today),
-    }
-
-
-def run_daily_reports(spark: SparkSession, root: str, run_date: dt.date, out: str) -> DataFrame:
-    """Write the day's four reports under ``out/<report>/report_year=/report_month=``; return row counts."""
-    year, month = previous_day_period(run_date)
-    counts = []
-    for name, table in daily_report_tables(spark, root, run_date).items():
-        write_period_partitioned(table, f"{out}/{name}", run_date)
-        stored = spark.read.parquet(f"{out}/{name}").where((F.col("report_year") == year) & (F.col("report_month") == month))
-        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), F.lit(year).alias("year"), F.lit(month).alias("month"), "rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    lines = spark.read.parquet(today)
+    visits = lines.select(VISIT_COLUMNS).unionByName(earlier)
+    store.replace(report_tables(lines, headers, visits, attributes, minmax, period), year, month, run_date)
+    return store.current().where((F.col("year") == year) & (F.col("month") == month)).select("report", "year", "month", "rows")
 
 
 def latest_run_date(spark: SparkSession, root: str) -> dt.date:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck, spark_rows
 from shelfwise.functions.dates import month_start
 from shelfwise.plans import daily
+from shelfwise.plans.monthly import MonthlyReports
 from shelfwise.plans.sales import clean_headers, load_clean_lines, load_product_attributes
 from shelfwise.plans.scorecard import scorecard_lines, scorecard_table
 from shelfwise.config import Period
@@ -66,5 +67,5 @@ def test_daily_rerun_replaces_its_partition(spark, odd):
     first = {r.report: r.rows for r in daily.run_daily_reports(spark, odd, run_date, out).collect()}
     again = {r.report: r.rows for r in daily.run_daily_reports(spark, odd, run_date, out).collect()}
     assert first == again and first["scorecard"] > 0 and first["hourly"] > 0
-    stored = spark.read.parquet(f"{out}/scorecard")
-    assert stored.select("report_year", "report_month").distinct().collect() == [(2023, 5)]
+    stored = MonthlyReports(spark, out).read("scorecard")
+    assert stored.count() == first["scorecard"] and stored.select("report_year", "report_month").distinct().collect() == [(2023, 5)]

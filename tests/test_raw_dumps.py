@@ -67,7 +67,7 @@ def test_files_are_taken_in_whatever_their_splits(spark, split_size):
 
 
 @pytest.mark.parametrize("folder", ["odd", "medium"])
-@pytest.mark.parametrize("job", [scorecard.scorecard_period_totals, movement.stock_movement_report])
+@pytest.mark.parametrize("job", [scorecard.scorecard_period_totals, movement.stock_movement_report, dumps.raw_dump_lines])
 def test_reports_match_sql(spark, request, folder, job):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), duck(root), reference_sql(job.__name__))
