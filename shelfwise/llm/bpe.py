@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ BLANK = "\t-\r \x85\xa0  -     　"
 CHUNK = f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 
 # Entries in each half of a cache, and the longest text that is kept.
-CACHED = 400_000
+CACHED = 120_000
 CACHED_LENGTH = 48
 
 
@@ -182,14 +183,13 @@ def _encoded(definition, with_ids: bool):
         bpe = worker_state(("byte_bpe", hash(definition.value)), lambda: ByteBpe(definition.value))
         for batch in batches:
             for at, texts in pieces(batch.column(1)):
-                rows = []
-                for text in texts.to_pylist():
-                    packed = bpe.encode(text or "")
-                    decoded = bpe.decode(packed)
-                    row = (len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
-                    rows.append((*row, memoryview(packed).cast("I").tolist(), decoded) if with_ids else row)
-                kinds = (pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string())
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                encoded = [bpe.encode(text or "") for text in texts.to_pylist()]
+                decoded = list(map(bpe.decode, encoded))
+                sizes = np.array([len(packed) // 4 for packed in encoded])
+                columns = [pa.array(sizes), *(pa.array([hashlib.sha256(x).hexdigest() for x in of]) for of in (encoded, map(str.encode, decoded)))]
+                if with_ids:
+                    ends, ids = np.append(0, np.cumsum(sizes)).astype(np.int32), np.frombuffer(b"".join(encoded), np.int32)
+                    columns += [pa.ListArray.from_arrays(ends, ids), pa.array(decoded)]
                 names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids", "decoded"]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *columns], names=names[: 1 + len(columns)])
 

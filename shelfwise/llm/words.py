@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed in one step, which bounds the working memory whatever the length of a text.
 STEP = 1 << 19
@@ -132,7 +133,7 @@ def shingle_sets(texts: pa.Array, tables: dict[str, np.ndarray]) -> Iterator[np.
 
 def pieces(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Cut a string column into runs of texts of about ``most_bytes``, with each run's first row."""
-    sizes = np.cumsum(np.asarray(pa.compute.binary_length(column).fill_null(0)), dtype=np.int64)
+    sizes = np.cumsum(np.asarray(pc.binary_length(column).fill_null(0)), dtype=np.int64)
     at = 0
     while at < len(column):
         done = sizes[at - 1] if at else 0
