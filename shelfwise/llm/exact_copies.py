@@ -103,7 +103,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     keyed = keyed_rows(docs)
     groups = exact_copies(row_texts(keyed)).select(F.col("doc_id").alias("_row"), "keep_id")
     # A null id is the smallest.
-    last = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("keep_id").agg(F.max(F.struct("doc_id", "_row")).alias("last"))
+    last = keyed.select("_row", "document.doc_id").join(groups, "_row").groupBy("keep_id").agg(F.max(F.struct("doc_id", "_row")).alias("last"))
     return keep_rows(keyed, last.select("last._row"))
 
 

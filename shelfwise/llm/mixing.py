@@ -51,34 +51,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def repeats(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS, seed: int = 17) -> DataFrame:
-    """``docs`` with ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_repeats`` added to each row.
+    """Each row of ``docs`` as a struct ``document``, with ``mix_size``, ``mix_source_size``, ``mix_target`` and ``mix_repeats``.
 
-    The draw depends on ``doc_id`` and ``seed`` alone, so a rerun repeats it. A null text or one
-    without words has size 0, and a source without words repeats its documents 0 times. Rows
-    without a source are one source. An empty table gives an empty result.
+    The draw depends on ``doc_id`` and ``seed`` alone, or on the text where the id is null, so a
+    rerun repeats it. A null text or one without words has size 0, and a source without words
+    repeats its documents 0 times. Rows without a source are one source. An empty table gives
+    an empty result.
     """
-    sized = docs.withColumn("mix_size", word_count(F.col("text").cast("string")))
-    sizes = sized.select("source", "mix_size").groupBy("source").agg(F.sum("mix_size").alias("source_size"))
+    sized = docs.select(F.struct("*").alias("document"), "source", word_count(F.col("text").cast("string")).alias("mix_size"))
+    sizes = sized.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
     # One row per source, written once, so that the rates are fixed and their size is known.
     rates = stored(source_targets(sizes, weights, share, most), "source_rates")
     rates = rates.select(F.col("source").alias("_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
     rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod(F.xxhash64(F.coalesce(F.col("document.doc_id").cast("string"), F.col("document.text").cast("string"), F.lit("")), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     count = (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
     joined = sized.join(rates, sized["source"].eqNullSafe(rates["_source"]))
-    return joined.withColumn("mix_repeats", count).drop("_source")
+    return joined.select("document", "mix_size", "mix_source_size", "mix_target", count.alias("mix_repeats"))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with the same columns."""
     taken = repeats(docs, **options).where("mix_repeats > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_repeats")))).select(*docs.columns)
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("mix_repeats")))).select("document.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words the mix takes of each document."""
     return repeats(documents(spark, tables).select("doc_id", "text", "source")).select(
-        "doc_id",
+        "document.doc_id",
         F.col("mix_size").alias("size"),
         F.col("mix_source_size").alias("source_size"),
         F.col("mix_target").alias("target"),

@@ -200,7 +200,7 @@ def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     keyed = keyed_rows(docs)
     groups = near_copies(row_texts(keyed), percent).select(F.col("doc_id").alias("_row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    return keep_rows(keyed, keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"))
+    return keep_rows(keyed, keyed.select("_row", "document.doc_id").join(groups, "_row").groupBy("component_id").agg(first).select("first._row"))
 
 
 def document_near_copies(spark: SparkSession, tables: str) -> DataFrame:

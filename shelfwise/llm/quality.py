@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.storage import documents, held_out, keep_rows, keyed_rows, row_texts, stored, worker_state
+from shelfwise.llm.storage import documents, held_out, stored, worker_state
 from shelfwise.llm.words import byte_tables, pieces, text_bytes, word_hashes
 
 FOLDS, FOLD = 3, 1
@@ -111,17 +111,16 @@ def _scored(model):
     return run
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, predicted), one row per row of ``docs``.
-
-    Learns from every row of ``labels`` (doc_id, quality) whose document is in ``docs`` and whose
-    quality is 0 or 1. ``score`` is the probability of quality 1, ``predicted`` is 1 from 0.5 on.
-    A null text counts as empty. With labels of one class only, all scores are 0.5. Only the
-    text decides a score; other columns are ignored.
-    """
+def describe(docs: DataFrame) -> DataFrame:
+    """(doc_id, x0, x1, ...): the statistics of each text."""
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind, n = texts.schema["doc_id"].dataType.simpleString(), len(STATISTICS)
-    described = stored(texts.mapInArrow(_described, f"doc_id {kind}, " + ", ".join(f"x{k} double" for k in range(n))), "text_statistics")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(_described, f"doc_id {kind}, " + ", ".join(f"x{k} double" for k in range(len(STATISTICS))))
+
+
+def learn(described: DataFrame, labels: DataFrame) -> dict | None:
+    """The model of the rows of ``describe`` whose ``doc_id`` has a quality of 0 or 1 in ``labels``; see ``fit``."""
+    n = len(STATISTICS)
     products = [(i, j) for i in range(n) for j in range(i, n)]
     sums = [F.sum(f"x{i}") for i in range(n)] + [F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in products]
     known = labels.select("doc_id", "quality").where("quality in (0, 1)").distinct()
@@ -131,15 +130,35 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for (i, j), value in zip(products, row[2 + n :]):
             products_of[i, j] = products_of[j, i] = value
         moments[int(row[0])] = (row[1], np.array(row[2 : 2 + n]), products_of)
-    scored = described.mapInArrow(_scored(fit(moments)), f"doc_id {kind}, score double")
+    return fit(moments)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, score, predicted), one row per row of ``docs``.
+
+    Learns from every row of ``labels`` (doc_id, quality) whose document is in ``docs`` and whose
+    quality is 0 or 1. ``score`` is the probability of quality 1, ``predicted`` is 1 from 0.5 on.
+    A null text counts as empty. With labels of one class only, all scores are 0.5. Only the
+    text decides a score; other columns are ignored.
+    """
+    described = stored(describe(docs), "text_statistics")
+    kind = described.schema["doc_id"].dataType.simpleString()
+    scored = described.mapInArrow(_scored(learn(described, labels)), f"doc_id {kind}, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose predicted quality is 0, all columns kept."""
-    keyed = keyed_rows(docs)
-    known = keyed.select("_row", "doc_id").join(labels.select("doc_id", "quality"), "doc_id").select(F.col("_row").alias("doc_id"), "quality")
-    return keep_rows(keyed, score_quality(row_texts(keyed), known).where("predicted = 1").select(F.col("doc_id").alias("_row")))
+    """``docs`` without the rows whose predicted quality is 0, all columns kept.
+
+    Each text is judged where it is read, so no text is stored or shuffled.
+    """
+    model = learn(describe(docs), labels)
+
+    def good(texts: pa.Array) -> pa.Array:
+        found = [score(model, statistics(part)) >= 0.5 for _, part in pieces(texts)]
+        return pa.array(np.concatenate([np.zeros(0, bool), *found]))
+
+    return docs.where(F.arrow_udf(good, "boolean")(F.col("text").cast("string")))
 
 
 def training_labels(spark: SparkSession, tables: str, folds: int = FOLDS, fold: int = FOLD) -> DataFrame:

@@ -33,21 +33,22 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """A stored copy of ``docs`` in which each row has a number of its own, ``_row``.
+    """A stored copy of ``docs``: each row as a struct ``document``, with a number of its own, ``_row``.
 
-    Decisions about rows refer to it, as a ``doc_id`` may be null or repeated.
+    Decisions about rows refer to the number, as a ``doc_id`` may be null or repeated. Within the
+    struct, no column of the caller can clash with it.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed_rows")
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")), "keyed_rows")
 
 
 def row_texts(keyed: DataFrame) -> DataFrame:
     """(doc_id, text) of ``keyed_rows`` with the row's number as its id."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
+    return keyed.select(F.col("_row").alias("doc_id"), "document.text")
 
 
 def keep_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``keyed_rows`` whose number is in ``kept`` (_row), as they were."""
-    return keyed.join(kept, "_row", "left_semi").drop("_row")
+    return keyed.join(kept, "_row", "left_semi").select("document.*")
 
 
 def worker_state(key: Any, make: Callable[[], Any]) -> Any:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from invented_texts import prose
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, band string, name long, key string, component string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, band string, name long, key string, component string, _row long, _source string, mix_size string, _copy long, document string"
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def odd_texts() -> dict[int, str | None]:
 @pytest.fixture(scope="session")
 def odd_docs(spark, odd_texts):
     """The texts as a table with further columns whose names clash with those that operators use."""
-    rows = [(i, t, "en", f"s{i % 3}" if i % 5 else None, len(t or ""), "b", i, "k", "c") for i, t in odd_texts.items()]
+    rows = [(i, t, "en", f"s{i % 3}" if i % 5 else None, len(t or ""), "b", i, "k", "c", 1, "s", "m", 2, "d") for i, t in odd_texts.items()]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
@@ -40,5 +40,5 @@ def no_docs(spark):
 @pytest.fixture(scope="session")
 def unkeyed_docs(spark):
     """Rows with nulls in every column, and a row that is repeated."""
-    rows = [(None,) * 9, (None, "some text without an id", *[None] * 7), (5, "twice", *[None] * 7), (5, "twice", *[None] * 7)]
+    rows = [(None,) * 14, (None, "some text without an id", *[None] * 12), (5, "twice", *[None] * 12), (5, "twice", *[None] * 12)]
     return spark.createDataFrame(rows, SCHEMA)

@@ -39,12 +39,18 @@ def test_taken_words_come_near_the_targets(spark):
     found = [r.asDict() for r in mixing.repeats(docs).collect()]
     assert len(found) == 6000 and max(r["mix_repeats"] for r in found) <= 2
     for source in ("a", "b", "c", None):
-        own = [r for r in found if r["source"] == source]
+        own = [r for r in found if r["document"]["source"] == source]
         taken = sum(r["mix_size"] * r["mix_repeats"] for r in own)
         assert taken == pytest.approx(own[0]["mix_target"], rel=0.06)
     assert mixing.mix_sources(docs).count() == sum(r["mix_repeats"] for r in found)
 
 
+def test_rows_without_an_id_are_drawn_each_on_its_own(spark):
+    docs = spark.createDataFrame([(None, f"w {i}", "a" if i % 2 else "b") for i in range(4000)], "doc_id long, text string, source string")
+    found = mixing.repeats(docs).groupBy("document.source").agg({"mix_repeats": "sum", "mix_target": "max"}).collect()
+    assert all(2 * r["sum(mix_repeats)"] == pytest.approx(r["max(mix_target)"], rel=0.06) for r in found)
+
+
 def test_odd_tables(odd_docs, no_docs, unkeyed_docs):
     assert mixing.repeats(odd_docs).count() == odd_docs.count()
     assert mixing.mix_sources(odd_docs).columns == odd_docs.columns
