@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
+import pytest
 from compare import spark_rows
 from tables import LINE_DEFAULTS, rows_for
+from shelfwise.plans.customers import repeat_sales_from, visits_from
 from shelfwise.plans.hourly import hourly_cells
 from shelfwise.plans.sales import clean_lines
 from shelfwise.plans.trends import store_day_from
 from shelfwise.sources.tables import SCHEMAS
 from shelfwise.streaming.dumps import StreamedLines, dump_stream
+from shelfwise.streaming.repeats import StreamedRepeats
 
 
 def _frame(spark, records):
@@ -48,3 +52,32 @@ def test_stream_drops_late_copies_and_keeps_late_lines(spark):
     assert spark_rows(store.hourly()) == spark_rows(hourly_cells(batch_clean))
     quarantine = spark.read.parquet(f"{root}/landed/quarantine").collect()
     assert [(r.row_pos, r.reason) for r in quarantine] == [(3, "other_series")]
+
+
+def test_repeat_customers_follow_late_lines_and_stops(spark, monkeypatch):
+    """Invented lines of eight months in five files, so that most months grow after they were reported."""
+    rng = random.Random(6)
+    records = [
+        {
+            "source_file": f"f{rng.randint(0, 4)}.csv", "row_pos": i, "billdate": f"{rng.randint(1, 9)}/{rng.choice([1, 2, 3, 4, 5, 6, 8, 9])}/2023",
+            "customercode": rng.randint(1, 9), "productcode": rng.randint(1, 2), "amount": str(rng.randint(1, 50)), "billnumber": f"B{i}",
+        }
+        for i in range(160)
+    ]
+    labels = spark.createDataFrame([(1, "Generic Medicine"), (2, "Other")], "productcode long, mislabel string")
+    root = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    store = StreamedRepeats(spark, f"{root}/landed", labels)
+    refresh = store.refresh
+    for k in range(5):
+        own = [r for r in records if r["source_file"] == f"f{k}.csv"]
+        _frame(spark, own + own[:3]).coalesce(1).write.parquet(f"{root}/incoming/{k}")
+        if k == 2:  # stops before the report is written
+            monkeypatch.setattr(store, "refresh", lambda touched: 1 / 0)
+            with pytest.raises(Exception):
+                store.run(dump_stream(spark, f"{root}/incoming/*"))
+            monkeypatch.setattr(store, "refresh", refresh)
+        store.run(dump_stream(spark, f"{root}/incoming/*"))
+        so_far = _frame(spark, [r for r in records if r["source_file"] <= f"f{k}.csv"])
+        expected = repeat_sales_from(visits_from(clean_lines(so_far), labels))
+        assert spark_rows(store.repeats()) == spark_rows(expected)
+    assert store.repeats().where("repeatbills > 0").count() > 20
