@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import materialize
+
 # Rows per position block; a block is the unit of one in-task scan.
 DEFAULT_BLOCK = 1 << 20
 
@@ -33,6 +35,43 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, on=cond, how="left").drop(*[f"_r_{k}" for k in keys])
 
 
+def number_runs(df: DataFrame, partition_cols: Sequence[str], order_col: str, value_col: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Each row after the first of its partition, with ``run`` and ``position``.
+
+    ``run`` is the last non-null ``value_col`` at or before the row, not counting the first row;
+    rows before any are left out. ``position`` is the row's 0-based rank among the partition's
+    rows of the same run value, separate stretches counted as one. The same as
+    ``carry_forward`` and ``running_position`` in turn, but the rows are shuffled and stored once:
+    what follows reads small summaries of the stored blocks.
+    """
+    parts = list(partition_cols)
+    here = Window.partitionBy(*parts, "_blk").orderBy(order_col)
+    so_far = here.rowsBetween(Window.unboundedPreceding, 0)
+    blocks = df.withColumn("_blk", _block(order_col, block))
+    # The first row of a block may be that of the partition, so its value is kept apart.
+    blocks = blocks.withColumn("_first", F.row_number().over(here) == 1)
+    later = F.when(~F.col("_first"), F.col(value_col))
+    scanned = materialize(blocks.withColumn("_local", F.last(later, ignorenulls=True).over(so_far)))
+
+    summary = scanned.groupBy(*parts, "_blk").agg(
+        F.max_by("_local", order_col).alias("_last"), F.max(F.when(F.col("_first"), F.struct(F.col(value_col).alias("v")))).alias("_opening")
+    )
+    earlier = Window.partitionBy(*parts).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.row_number().over(Window.partitionBy(*parts).orderBy("_blk")) == 1
+    summary = summary.withColumn("_starts", starts).withColumn("_opening", F.when(~F.col("_starts"), F.col("_opening")["v"]))
+    incoming = F.last(F.coalesce("_last", "_opening"), ignorenulls=True).over(earlier)
+    summary = summary.select(*parts, "_blk", "_starts", F.coalesce("_opening", incoming).alias("_incoming"))
+    named = _join_null_safe(scanned, summary, [*parts, "_blk"]).where(~(F.col("_first") & F.col("_starts")))
+    named = named.withColumn("run", F.coalesce("_local", "_incoming")).where(F.col("run").isNotNull())
+
+    sizes = named.groupBy(*parts, "run", "_blk").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*parts, "run").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*parts, "run", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy(*parts, "_blk", "run").orderBy(order_col)) - 1
+    placed = _join_null_safe(named.withColumn("_rank", rank), offsets, [*parts, "run", "_blk"])
+    return placed.withColumn("position", (F.col("_offset") + F.col("_rank")).cast("int")).drop("_blk", "_first", "_local", "_starts", "_incoming", "_rank", "_offset")
+
+
 def carry_forward(
     df: DataFrame,
     partition_cols: Sequence[str],

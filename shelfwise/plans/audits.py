@@ -58,7 +58,7 @@ def return_coverage_from(clean: DataFrame) -> DataFrame:
     days = clean.where(F.col("customercode").isNotNull()).groupBy(*PURCHASE_KEY, "billdate").agg(
         total(sale, F.col("quantity")).alias("bought"),
         total(back, -F.col("quantity")).alias("returned"),
-        total(back, F.col("amount")).cast("decimal(18,2)").alias("amount"),
+        total(back, F.col("amount")).cast(WIDE_MONEY).alias("amount"),
         F.max(F.when(sale & (F.col("quantity") > 0), F.col("billdate"))).alias("bought_on"),
     )
     so_far = Window.partitionBy(*PURCHASE_KEY).orderBy("billdate").rowsBetween(Window.unboundedPreceding, 0)

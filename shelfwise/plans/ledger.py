@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import month_start
-from shelfwise.operators.ordered import carry_forward, collect_in_order, running_position
+from shelfwise.operators.ordered import collect_in_order, number_runs
 from shelfwise.operators.relational import first_by_order
+from shelfwise.session import materialize
 from shelfwise.sources.tables import read_table
 
 VOUCHER = ["source_file", "vch_no"]
@@ -21,15 +22,13 @@ WIDE_FIELDS = ["particulars", "vch_type", "debit", "credit", "vch_date"]
 
 
 def voucher_lines_from(rows: DataFrame) -> DataFrame:
-    """Every data row with its voucher number and 0-based position within the voucher."""
-    first = rows.groupBy("source_file").agg(F.min("row_pos").alias("row_pos"))
-    data = rows.join(first, on=["source_file", "row_pos"], how="left_anti")
-    numbered = carry_forward(data.withColumnRenamed("vch_no", "own_no"), ["source_file"], "row_pos", "own_no", "vch_no")
-    numbered = numbered.where(F.col("vch_no").isNotNull())
-    positioned = running_position(numbered, VOUCHER, "row_pos", "position")
-    return positioned.select(
-        "source_file", "vch_no", "position", "row_pos", "vch_date", "particulars", "vch_type", "debit", "credit"
-    )
+    """Every data row with its voucher number and 0-based position within the voucher.
+
+    Of the sheet's other columns, those that ``rows`` has are kept.
+    """
+    # The first row of a sheet is no data.
+    kept = [c for c in ("vch_date", "particulars", "vch_type", "debit", "credit") if c in rows.columns]
+    return number_runs(rows, ["source_file"], "row_pos", "vch_no").select("source_file", F.col("run").alias("vch_no"), "position", "row_pos", *kept)
 
 
 def ledger_wide_from(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -72,8 +71,9 @@ def unbalanced_from(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_voucher_lines(spark: SparkSession, root: str) -> DataFrame:
-    return voucher_lines_from(read_table(spark, root, "ledger_rows"))
+def load_voucher_lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    rows = read_table(spark, root, "ledger_rows")
+    return voucher_lines_from(rows.select("source_file", "row_pos", "vch_no", *columns) if columns else rows)
 
 
 def ledger_voucher_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -83,14 +83,16 @@ def ledger_voucher_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_wide(spark: SparkSession, root: str, width: int | None = None) -> DataFrame:
     """One wide row per voucher, padded to the longest voucher."""
-    return ledger_wide_from(load_voucher_lines(spark, root), width)
+    lines = load_voucher_lines(spark, root)
+    # Finding the longest voucher and spreading the lines both read them.
+    return ledger_wide_from(materialize(lines) if width is None else lines, width)
 
 
 def ledger_trial_balance(spark: SparkSession, root: str) -> DataFrame:
     """Monthly debit and credit totals per ledger account."""
-    return trial_balance_from(load_voucher_lines(spark, root))
+    return trial_balance_from(load_voucher_lines(spark, root, "vch_date", "particulars", "debit", "credit"))
 
 
 def ledger_unbalanced_vouchers(spark: SparkSession, root: str) -> DataFrame:
     """Vouchers whose debits and credits differ."""
-    return unbalanced_from(load_voucher_lines(spark, root))
+    return unbalanced_from(load_voucher_lines(spark, root, "debit", "credit"))

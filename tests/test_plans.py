@@ -73,3 +73,29 @@ def test_block_scan_equals_single_window(spark, odd):
     direct = rows.withColumn("v", F.last("vch_no", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     direct = direct.withColumn("p", (F.row_number().over(Window.partitionBy("source_file", "v").orderBy("row_pos")) - 1).cast("int"))
     assert spark_rows(small_blocks.select(*direct.columns)) == spark_rows(direct)
+
+
+@pytest.mark.parametrize("block", [1, 3, 7, 1 << 20])
+def test_numbered_runs_equal_single_windows(spark, odd, block):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from compare import spark_rows
+    from shelfwise.operators.ordered import number_runs
+    from shelfwise.sources.tables import read_table
+
+    # The first rows get a number too, which must not count.
+    rows = read_table(spark, odd, "ledger_rows").where("row_pos % 977 < 60").select("source_file", "row_pos", "vch_no")
+    place = Window.partitionBy("source_file").orderBy("row_pos")
+    rows = rows.withColumn("vch_no", F.when(F.row_number().over(place) == 1, "opening").otherwise(F.col("vch_no")))
+    direct = rows.withColumn("n", F.row_number().over(place)).where("n > 1").drop("n")
+    direct = direct.withColumn("run", F.last("vch_no", ignorenulls=True).over(place)).where("run is not null")
+    direct = direct.withColumn("position", (F.row_number().over(Window.partitionBy("source_file", "run").orderBy("row_pos")) - 1).cast("int"))
+    found = number_runs(rows, ["source_file"], "row_pos", "vch_no", block)
+    assert direct.count() and spark_rows(found.select(*direct.columns)) == spark_rows(direct)
+
+
+@pytest.mark.parametrize("job", [ledger.ledger_voucher_lines, ledger.ledger_wide, ledger.ledger_trial_balance, ledger.ledger_unbalanced_vouchers])
+def test_ledger_sheets_are_read_once(spark, small, job):
+    # Rows are stored when they are first read, so no plan goes back to the sheets.
+    assert "FileScan" not in _plan(job(spark, small))
