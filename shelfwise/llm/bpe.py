@@ -29,7 +29,7 @@ BLANK = "\t-\r \x85\xa0  -     　"
 CHUNK = f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 
 # Entries in each half of a cache, and the longest text that is kept.
-CACHED = 120_000
+CACHED = 200_000
 CACHED_LENGTH = 48
 
 
