@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,13 +78,3 @@ def strip_bom(col: Column | str) -> Column:
 def tax_token(item_name: Column | str) -> Column:
     """The tax rate token of an item name ``<name>_<rate>``: its second '_'-separated part."""
     return F.try_element_at(F.split(_c(item_name), "_"), F.lit(2))
-
-
-def blank_to_null(col: Column | str) -> Column:
-    """Export cells write a missing value as ''; treat it as null."""
-    c = _c(col)
-    return F.when(c != "", c)
-
-
-def is_any(col: Column | str, values: Sequence[str]) -> Column:
-    return _c(col).isin(list(values))

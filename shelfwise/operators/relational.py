@@ -54,8 +54,3 @@ def bounded_values(values: DataFrame, col: str, max_values: int) -> Column:
     return F.when(F.size(arr) <= max_values, arr).otherwise(
         F.raise_error(F.lit(f"more than {max_values} distinct values of {col}"))
     )
-
-
-def zero_if_null(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c, F.lit(0))

@@ -123,14 +123,6 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("billseries") == SALE)
-
-
-def return_lines(clean: DataFrame) -> DataFrame:
-    return clean.where(F.col("billseries") == RETURN)
-
-
 def write_clean_lines(clean: DataFrame, path: str) -> None:
     """Store clean lines partitioned by bill month; reports then prune by month.
 
