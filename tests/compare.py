@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "sales_detail", "sales_abstract", "mismapping", "chroniclist", "multivitamin", "allminmax", "stock",
     "voucher_rows", "ledger_rows", "name_master", "tax_treatment", "delivery_log", "dump_lines",
+    "documents", "benchmark",
 ]
 
 
