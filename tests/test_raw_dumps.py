@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 from decimal import Decimal
 from pathlib import Path
@@ -92,3 +93,14 @@ def test_stored_payloads_are_plain_request_bodies(spark, small):
     lines = [r.value for r in spark.read.text(f"{out}/payloads_json").collect()]
     assert sorted(lines) == sorted(r.payload for r in sent.collect())
     assert all(isinstance(json.loads(line)["line_items"], list) for line in lines)
+
+
+def test_each_dump_record_is_split_once_and_by_compiled_code(spark, small, capsys):
+    out = run_folder(spark, "dump_plans")
+    assert "regexp_extract_all" not in dumps.raw_dump_lines(spark, small, out)._jdf.queryExecution().optimizedPlan().toString()
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    dumps.checked_records(dumps.dump_records(dumps.read_table(session, small, "dump_lines"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles a longer method, which is many times slower.
+    assert sizes and max(sizes) < 8000
