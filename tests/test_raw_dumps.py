@@ -104,3 +104,13 @@ def test_each_dump_record_is_split_once_and_by_compiled_code(spark, small, capsy
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM never compiles a longer method, which is many times slower.
     assert sizes and max(sizes) < 8000
+
+
+def test_dump_files_are_checked_in_one_pass(spark):
+    folder = tempfile.mkdtemp(prefix="shelfwise-dumps-")
+    Path(folder, "salesdetailmonthly_20230502_1_00.csv").write_text("\n".join(RECORDS) + "\n")
+    out = run_folder(spark, "dumps_once")
+    dumps.take_in_dumps(spark, folder, out)
+    stored = spark.read.parquet(f"{out}/checked/lines")
+    # Only refused records keep their text.
+    assert stored.count() == 7 and stored.where("(line is null) = (reason is null)").count() == 7
