@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 from shelfwise.config import Period
 from shelfwise.functions.dates import month_start
 from shelfwise.plans.customers import VISIT_COLUMNS, repeat_sales_from, visits_from
-from shelfwise.plans.dumps import BILL_HEADER_FILES, BILL_LINE_FILES, checked_headers, checked_records, dump_records, typed_clean_lines
+from shelfwise.plans.dumps import (
+    BILL_HEADER_FILES,
+    BILL_LINE_FILES,
+    checked_headers,
+    checked_records,
+    dump_records,
+    refused_records,
+    store_checked,
+    typed_clean_lines,
+)
 from shelfwise.plans.hourly import hourly_sales_from
 from shelfwise.plans.sales import clean_headers, clean_lines, load_product_attributes
 from shelfwise.plans.scorecard import returns_totals, scorecard_lines, scorecard_table
@@ -136,12 +145,11 @@ def run_dump(store: MonthlyReports, dumps: DataFrame, dump: Dump, earlier: DataF
     period = month_period(year, month)
     records = records_of(dumps, dump)
     folder = f"{work}/{dump.run_day:%Y%m%d}_{dump.delivery}"
-    checked = checked_records(dump_records(records))
-    heads = checked_headers(dump_records(records, files=BILL_HEADER_FILES, table="sales_abstract"))
+    checked = store_checked(checked_records(dump_records(records)), f"{folder}/checked/lines")
+    heads = store_checked(checked_headers(dump_records(records, files=BILL_HEADER_FILES, table="sales_abstract")), f"{folder}/checked/headers")
     typed_clean_lines(checked).write.mode("errorifexists").parquet(f"{folder}/lines")
     clean_headers(heads.where("reason is null")).write.mode("errorifexists").parquet(f"{folder}/headers")
-    refused = [df.where("reason is not null").select("file_name", "row_pos", "line", "reason") for df in (checked, heads)]
-    refused[0].union(refused[1]).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    refused_records(checked).union(refused_records(heads)).write.mode("errorifexists").parquet(f"{folder}/quarantine")
 
     lines, headers = (store.spark.read.parquet(f"{folder}/{name}") for name in ("lines", "headers"))
     since = F.add_months(F.lit(period.start), -HISTORY_MONTHS)

@@ -38,3 +38,15 @@ def test_a_stop_between_two_reports_leaves_the_month_as_it_was(spark):
     rows = {(r.report, r.month): (r.run_day.day, r.rows, int(r.amount)) for r in store.current().collect()}
     assert rows == {("returns", 5): (3, 2, 20), ("hourly", 5): (3, 0, 0), ("returns", 4): (1, 1, 10), ("hourly", 4): (1, 1, 10)}
     assert store.read("returns").count() == 3 and store.read("hourly").count() == 1
+
+
+def test_records_of_a_dump_are_checked_in_one_pass(spark, odd):
+    work, dumps = run_folder(spark, "monthly_pass"), monthly.read_table(spark, odd, "dump_lines")
+    store = monthly.MonthlyReports(spark, run_folder(spark, "monthly_pass_reports"))
+    earlier = monthly.clean_lines(monthly.read_table(spark, odd, "sales_detail"), monthly.VISIT_COLUMNS).select(monthly.VISIT_COLUMNS)
+    dump = monthly.dumps_in_order(dumps)[0]
+    attributes, minmax = monthly.load_product_attributes(spark, odd), monthly.read_table(spark, odd, "allminmax")
+    monthly.run_dump(store, dumps, dump, earlier, attributes, minmax, work)
+    folder = f"{work}/{dump.run_day:%Y%m%d}_{dump.delivery}"
+    checked = spark.read.parquet(f"{folder}/checked/lines")
+    assert checked.where("reason is null").count() == spark.read.parquet(f"{folder}/lines").count() > 0
