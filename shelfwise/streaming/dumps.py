@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import RETURN, SALE, bill_hour, hour_bucket
 from shelfwise.functions.dates import month_start
-from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, ROW_KEY, typed_lines, with_reject_reason
+from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, ROW_KEY, clean_lines, rejected_lines
 from shelfwise.plans.trends import store_day_from
 from shelfwise.sources.tables import SCHEMAS
 
@@ -31,10 +31,6 @@ def dump_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
     )
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 class StreamedLines:
     """Clean lines and quarantine landed exactly once from a stream of dump files."""
 
@@ -43,25 +39,24 @@ class StreamedLines:
         self.root = root.rstrip("/")
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of the batch, each once, that no other batch has stored."""
-        rows = batch.dropDuplicates(ROW_KEY)
+        """Rows of the batch that no other batch has stored; its own copies are still among them."""
         stored = self._read("keys")
         if stored is None:
-            return rows
+            return batch
         # A batch holds the few files of one trigger; only their keys are read.
         files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]
         earlier = stored.where((F.col("batch") != batch_id) & F.col("source_file").isin(files))
-        return rows.join(earlier, on=ROW_KEY, how="left_anti")
+        return batch if earlier.isEmpty() else batch.join(earlier, on=ROW_KEY, how="left_anti")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = with_reject_reason(self.new_rows(batch, batch_id)).persist()
-        clean = typed_lines(batch.where(F.col("reason").isNull()))
-        _replace(clean, f"{self.root}/clean/batch={batch_id}")
-        _replace(batch.where(F.col("reason").isNotNull()).select(*ROW_KEY, "reason"), f"{self.root}/quarantine/batch={batch_id}")
+        # Whole rows are shuffled once, for the clean lines. All else is made from what is stored then.
+        rows = self.new_rows(batch, batch_id)
+        clean = self._replaced(clean_lines(rows), "clean", batch_id)
+        rejected = self._replaced(rejected_lines(rows), "quarantine", batch_id)
         bills = clean.where(F.col("billseries").isin(SALE, RETURN)).groupBy(
             "alternatestorecode", "billdate", "storecode", "billnumber", "billseries"
         ).agg(F.sum("amount").alias("amount"))
-        _replace(bills, f"{self.root}/bills/batch={batch_id}")
+        self._replaced(bills, "bills", batch_id)
         hours = (
             clean.where(F.col("billseries").isin(SALE, RETURN))
             .withColumn("cat", hour_bucket(bill_hour("billtime")))
@@ -69,10 +64,16 @@ class StreamedLines:
             .groupBy("alternatestorecode", "billdate", "cat", "billnumber")
             .agg(F.sum("amount").alias("amount"))
         )
-        _replace(hours, f"{self.root}/hourly_bills/batch={batch_id}")
+        self._replaced(hours, "hourly_bills", batch_id)
         # The keys come last: a batch that stopped before them is repeated as a whole.
-        batch.select(*ROW_KEY).write.mode("overwrite").partitionBy("source_file").parquet(f"{self.root}/keys/batch={batch_id}")
-        batch.unpersist()
+        keys = clean.select(*ROW_KEY).unionAll(rejected.select(*ROW_KEY))
+        keys.write.mode("overwrite").partitionBy("source_file").parquet(f"{self.root}/keys/batch={batch_id}")
+
+    def _replaced(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write ``df`` as what the batch adds to the table ``name`` and continue from the written rows."""
+        path = f"{self.root}/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, in batches, then stop; resumable from the checkpoint."""

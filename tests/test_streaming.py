@@ -54,6 +54,17 @@ def test_stream_drops_late_copies_and_keeps_late_lines(spark):
     assert [(r.row_pos, r.reason) for r in quarantine] == [(3, "other_series")]
 
 
+def test_a_small_batch_is_stored_in_few_files(spark):
+    root = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    lines = [{"source_file": f"f{i % 4}.csv", "row_pos": i, "billseries": "ST" if i % 5 == 0 else "SC"} for i in range(400)]
+    _frame(spark, lines).coalesce(1).write.parquet(f"{root}/incoming/dumps")
+    StreamedLines(spark, f"{root}/landed").run(dump_stream(spark, f"{root}/incoming/*"))
+    keys = spark.read.parquet(f"{root}/landed/keys")
+    assert keys.select("source_file", "row_pos").distinct().count() == keys.count() == 400
+    # One file of accepted and one of refused rows for each of the four dumps, however many tasks a shuffle has.
+    assert len(keys.inputFiles()) <= 8
+
+
 def test_repeat_customers_follow_late_lines_and_stops(spark, monkeypatch):
     """Invented lines of eight months in five files, so that most months grow after they were reported."""
     rng = random.Random(6)
