@@ -30,6 +30,8 @@ from shelfwise.llm.words import byte_tables, mix, pieces, word_hashes
 TOP = 50
 # Documents of a block; documents and terms that are held to be dealt to blocks by their length.
 BLOCK, POOL, POOL_TERMS = 512, 8192, 1 << 21
+# Blocks in a file of the index. A task holds all blocks of a file at once, some megabytes each.
+FILE_BLOCKS = 8
 # Signature bits per term of a block's longest document, and positions that a term sets.
 BITS, PLACES = 8, 3
 # Terms of all queries that are sent to the index at once.
@@ -151,7 +153,7 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def index_terms(docs: DataFrame) -> DataFrame:
     """The stored index of ``docs`` (doc_id, text), one row per block of documents."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return stored(texts.mapInArrow(_index, INDEX), "term_index")
+    return stored(texts.mapInArrow(_index, INDEX), "term_index", FILE_BLOCKS)
 
 
 class Queries:

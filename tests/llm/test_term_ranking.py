@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import term_ranking
 
@@ -52,3 +53,11 @@ def test_irregular_tables(spark, no_docs, odd_docs, unkeyed_docs):
     # Each row is a query of its own, also with a repeated id or none; both rows with the id 5 match.
     best = term_ranking.rank_documents(term_ranking.index_terms(unkeyed_docs), named).collect()
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in best) == [("5", 1, 5)] * 2 + [("5", 2, 5)] * 2
+
+
+def test_a_file_of_the_index_holds_few_blocks(spark):
+    texts = spark.range(0, 20 * term_ranking.BLOCK, 1, 1).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    index = term_ranking.index_terms(texts)
+    files = index.groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) >= 20
+    assert max(f["count"] for f in files) <= 8
