@@ -37,7 +37,8 @@ class StreamedRepeats(StreamedLines):
         super().write_batch(batch, batch_id)
         visits = visits_from(self.spark.read.parquet(f"{self.root}/clean/batch={batch_id}"), self.attributes, self.rules)
         path = f"{self.root}/visits/batch={batch_id}"
-        visits.withColumn("month", month_start("billdate")).write.mode("overwrite").parquet(path)
+        # Without their bills, which take a count of distinct numbers and are not in the report.
+        visits.select(*VISIT_KEY, "amount", "generic", month_start("billdate").alias("month")).write.mode("overwrite").parquet(path)
         touched = [r["month"] for r in self.spark.read.parquet(path).select("month").distinct().collect()]
         if touched:
             self.refresh(touched)
