@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.codes import RETURN, SALE, bill_hour, hour_bucket
+from shelfwise.functions.codes import RETURN, SALE
 from shelfwise.functions.dates import month_start
+from shelfwise.plans.hourly import with_hour
 from shelfwise.plans.sales import CLEAN_LINE_COLUMNS, ROW_KEY, clean_lines, rejected_lines
 from shelfwise.plans.trends import store_day_from
 from shelfwise.sources.tables import SCHEMAS
@@ -57,13 +58,9 @@ class StreamedLines:
             "alternatestorecode", "billdate", "storecode", "billnumber", "billseries"
         ).agg(F.sum("amount").alias("amount"))
         self._replaced(bills, "bills", batch_id)
-        hours = (
-            clean.where(F.col("billseries").isin(SALE, RETURN))
-            .withColumn("cat", hour_bucket(bill_hour("billtime")))
-            .where(F.col("cat").isNotNull())
-            .groupBy("alternatestorecode", "billdate", "cat", "billnumber")
-            .agg(F.sum("amount").alias("amount"))
-        )
+        # The hour is tested, not its bucket, or the clock text would be parsed again for each bucket.
+        timed = with_hour(clean.where(F.col("billseries").isin(SALE, RETURN))).where(F.col("hour").isNotNull())
+        hours = timed.groupBy("alternatestorecode", "billdate", "cat", "billnumber").agg(F.sum("amount").alias("amount"))
         self._replaced(hours, "hourly_bills", batch_id)
         # The keys come last: a batch that stopped before them is repeated as a whole.
         keys = clean.select(*ROW_KEY).unionAll(rejected.select(*ROW_KEY))

@@ -65,6 +65,22 @@ def test_a_small_batch_is_stored_in_few_files(spark):
     assert len(keys.inputFiles()) <= 8
 
 
+def test_clock_text_is_parsed_once_per_test_and_bucket(spark):
+    root = tempfile.mkdtemp(prefix="shelfwise-stream-")
+    _frame(spark, [{"row_pos": 1, "billtime": "09:05PM"}, {"row_pos": 2, "billtime": "late"}]).write.parquet(f"{root}/incoming/dumps")
+    plans = {}
+
+    class Watched(StreamedLines):
+        def _replaced(self, df, name, batch_id):
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super()._replaced(df, name, batch_id)
+
+    store = Watched(spark, f"{root}/landed")
+    store.run(dump_stream(spark, f"{root}/incoming/*", files_per_batch=9))
+    assert [(r.cat, r.billnumber) for r in store.hourly().collect()] == [("21-22 hr", 1)]
+    assert 1 <= plans["hourly_bills"].count("hh:mma") <= 2
+
+
 def test_repeat_customers_follow_late_lines_and_stops(spark, monkeypatch):
     """Invented lines of eight months in five files, so that most months grow after they were reported."""
     rng = random.Random(6)
