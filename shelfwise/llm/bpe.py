@@ -134,26 +134,27 @@ class ByteBpe:
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.split_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.chunks, self.pieces = re.compile(CHUNK).findall, regex.compile(PIECE).findall
-        self.known_chunks, self.known_pieces = Recent(), Recent()
+        # One cache for chunks and pieces: most chunks are one piece, whose ids are the same either way.
+        self.known = Recent()
 
     def _piece(self, piece: str) -> bytes:
-        packed = self.known_pieces.find(piece)
+        packed = self.known.find(piece)
         if packed is None:
             ids = merge([self.start[b] for b in piece.encode()], self.ranks, self.merged)
             packed = b"".join(i.to_bytes(4, "little") for i in ids)
-            self.known_pieces.keep(piece, packed)
+            self.known.keep(piece, packed)
         return packed
 
     def _chunk(self, chunk: str) -> bytes:
-        packed = self.known_chunks.find(chunk)
+        packed = self.known.find(chunk)
         if packed is None:
             packed = b"".join(map(self._piece, self.pieces(chunk)))
-            self.known_chunks.keep(chunk, packed)
+            self.known.keep(chunk, packed)
         return packed
 
     def _plain(self, text: str) -> bytes:
         chunks = self.chunks(text)
-        packed = list(map(self.known_chunks.new.get, chunks))
+        packed = list(map(self.known.new.get, chunks))
         if None in packed:
             packed = [self._chunk(c) if p is None else p for c, p in zip(chunks, packed)]
         return b"".join(packed)

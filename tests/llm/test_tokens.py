@@ -42,6 +42,13 @@ def test_ids_equal_the_library(byte_level, text):
     assert own.decode(packed) == library.decode(ids, skip_special_tokens=False) == text
 
 
+def test_a_word_is_remembered_once():
+    own = bpe.ByteBpe(bpe.vocabulary_file("byte_bpe_50k.json"))
+    own.encode("one two three, one")
+    held = [text for part in vars(own).values() if isinstance(part, bpe.Recent) for text in part.new]
+    assert sorted(held) == [" one", " three", " three,", " two", ",", "one"]
+
+
 @settings(max_examples=400, deadline=None)
 @given(TEXTS)
 def test_counts_equal_the_library(word_level, text):
