@@ -179,7 +179,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     met = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     met = stored(met.where("least < most").select("band", "least"), "bands")
     candidates = banded.join(met, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).where("a <> b")
-    dealt = deal_pairs(connected_components(candidates), BLOCK)
+    dealt = deal_pairs(connected_components(candidates), BLOCK).drop("component")
 
     compared = texts.join(dealt.select(F.col("node").alias("doc_id")).distinct(), "doc_id").select("text", "doc_id")
     compared = compared.mapInArrow(_sets, f"shingles binary, doc_id {kind}")
