@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shelfwise.plans import customers, documents, hourly, ledger, movement, sales, scorecard, stock, trends, vouchers
+from shelfwise.plans import audits, customers, documents, hourly, ledger, movement, sales, scorecard, stock, trends, vouchers
 
 JOBS = [
     sales.sales_detail_rejects, sales.clean_sales_abstract, sales.product_attributes, sales.store_code_map,
@@ -41,6 +41,15 @@ def test_report_filters_reach_the_scan(spark, small):
     assert "billtime" not in scan and "customername" not in scan
 
 
+@pytest.mark.parametrize("job", [customers.customer_rfm, audits.gross_margin_statement, sales.load_clean_lines], ids=lambda j: j.__name__)
+def test_tasks_that_read_lines_do_not_gather_them(spark, small, job):
+    """Copies of a line are dropped after lines are dealt by key, in as many tasks as the session sets for shuffles."""
+    steps = _plan(job(spark, small)).splitlines()
+    dealt = next(i for i, step in enumerate(steps) if re.search(r"Exchange hashpartitioning\(source_file#\d+, row_pos#\d+L, 8\), REPARTITION_BY_NUM", step))
+    read = next(i for i, step in enumerate(steps) if i > dealt and "FileScan" in step)
+    assert not any("Aggregate" in step for step in steps[dealt:read])
+
+
 def test_results_do_not_depend_on_shuffle_partitions(spark, odd):
     from compare import spark_rows
 
