@@ -221,7 +221,9 @@ def customer_dimension_merge(spark: SparkSession, root: str, table: str | None =
     """
     table = table or run_folder(spark, "customer_dimension")
     lines = run_folder(spark, "customer_lines")
-    load_clean_lines(spark, root, CUSTOMER_COLUMNS).withColumn("bill_month", month_start("billdate")).write.partitionBy("bill_month").parquet(lines)
+    clean = load_clean_lines(spark, root, CUSTOMER_COLUMNS).withColumn("bill_month", month_start("billdate"))
+    # Rebalanced by month, or each task would write a small file for every month.
+    clean.hint("rebalance", "bill_month").write.partitionBy("bill_month").parquet(lines)
     stored = spark.read.parquet(lines)
     months = [r["bill_month"] for r in stored.select("bill_month").distinct().orderBy("bill_month").collect()]
     for month in months:
